@@ -19,8 +19,9 @@ two are told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
@@ -36,6 +37,23 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_once(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: ``text`` parsed into a VARIANT, computed exactly
+    once per row.
+
+    The parse is produced by a one-element generator, which Catalyst does not
+    look through: filters on fields of the document stay above it instead of
+    being pushed below with a copy of the parse inlined."""
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
+
+
+def add_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` to ``df``, each computed exactly once per row behind a
+    one-element generator (see :func:`parse_once`)."""
+    packed = F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))).alias("_once")
+    return df.select("*", packed).select(*df.columns, *[F.col(f"_once.{n}").alias(n) for n in columns])
+
+
 def is_object_text(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON object.
 
@@ -128,3 +146,48 @@ def as_meta(value: Column) -> Column:
 def fields_map(parsed: Column) -> Column:
     """All top-level fields of an object as MAP<STRING, VARIANT>."""
     return F.try_variant_get(parsed, "$", "map<string,variant>")
+
+
+def as_boolean(value: Column, value_kind: Column | None = None) -> Column:
+    """The value when it is a JSON boolean, else NULL."""
+    k = kind(value) if value_kind is None else value_kind
+    return F.when(k == "boolean", F.variant_get(value, "$", "boolean"))
+
+
+def convert(value: Column, dtype: T.DataType) -> Column:
+    """Convert a variant value exactly to ``dtype``; NULL when it does not fit.
+
+    Structs take JSON objects field by field, arrays take JSON arrays element
+    by element, and scalars follow the exact rules of this module."""
+    if isinstance(dtype, T.StructType):
+        return F.when(
+            kind(value) == "object",
+            F.struct(*[convert(field(value, f.name), f.dataType).alias(f.name) for f in dtype.fields]),
+        )
+    if isinstance(dtype, T.ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.when(kind(value) == "array", F.transform(elements, lambda e: convert(e, dtype.elementType)))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return as_double(value).cast(dtype)
+    if isinstance(dtype, T.LongType):
+        return as_bigint(value)
+    if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        return as_bigint(value).try_cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return as_boolean(value)
+    return as_string(value)
+
+
+def convert_with_kind(value: Column, value_kind: Column, dtype: T.DataType) -> Column:
+    """:func:`convert` for a value whose kind is already computed."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return as_double(value, value_kind).cast(dtype)
+    if isinstance(dtype, T.LongType):
+        return as_bigint(value, value_kind)
+    if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        return as_bigint(value, value_kind).try_cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return as_boolean(value, value_kind)
+    if isinstance(dtype, T.StringType):
+        return as_string(value, value_kind)
+    return convert(value, dtype)

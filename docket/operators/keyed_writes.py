@@ -128,6 +128,12 @@ def insert_if_absent(coll: Collection, incoming: DataFrame, first: Column, key:
     return counts
 
 
+def append_new_keys(coll: Collection, docs: DataFrame, key: str = "id") -> None:
+    """Insert-if-absent for documents already unique by key: append those
+    whose key is not stored."""
+    append(coll, docs.join(coll.read().select(key), key, "left_anti"))
+
+
 def tolerant_insert(coll: Collection, incoming: DataFrame, first: Column, outcome_path: str, key: str = "id") -> DataFrame:
     """Try every incoming row; append the inserted ones; return every incoming
     row labelled with its outcome.

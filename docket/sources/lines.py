@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docket.functions import json_values as J
 from docket.schema import document_schema
@@ -34,12 +35,12 @@ def line_order() -> Column:
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Add ``json`` (the parsed object, NULL unless the text is one JSON object),
     ``id`` (the document key or NULL) and ``status`` to each line."""
-    parsed = lines.withColumn("json", J.parse(F.col(text)))
+    parsed = J.parse_once(lines, text, "json")
     parsed = parsed.withColumn(
         "json", F.when(J.is_object_text(F.col(text), F.col("json")), F.col("json"))
     )
     key = J.as_key(J.field(F.col("json"), "id"))
-    parsed = parsed.withColumn("id", key)
+    parsed = J.add_once(parsed, {"id": key}) if "id" not in parsed.columns else J.add_once(parsed.drop("id"), {"id": key})
     status = (
         F.when(J.is_blank(F.col(text)), "blank")
         .when(F.col("json").isNull(), "malformed")
@@ -49,34 +50,34 @@ def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     return parsed.withColumn("status", status)
 
 
-def typed_columns(json: Column) -> list[Column]:
-    """The document fields of a parsed object, converted exactly to the
-    document schema (JSON integers as BIGINT, nested ``meta`` as a struct)."""
-    out = []
-    for f in document_schema().fields:
-        value = J.field(json, f.name)
-        if f.name == "id":
-            col = J.as_key(value)
-        elif f.name == "meta":
-            col = J.as_meta(value)
-        elif f.dataType.simpleString() == "double":
-            col = J.as_double(value)
-        elif f.dataType.simpleString() == "bigint":
-            col = J.as_bigint(value)
-        else:
-            col = J.as_string(value)
-        out.append(col.alias(f.name))
-    return out
+def with_typed_fields(parsed: DataFrame, schema: T.StructType, key: str = "id", json: str = "json") -> DataFrame:
+    """Add the fields of ``schema``, taken from the parsed object column
+    ``json`` with exact conversions, as columns of those names; the key takes
+    a JSON string or the digits of a JSON integer.
+
+    Each field's value and JSON kind are computed once in their own
+    projection, which keeps the generated code of every stage small."""
+    names = [f.name for f in schema.fields]
+    values = J.add_once(parsed, {f"_v_{n}": J.field(F.col(json), n) for n in names})
+    kinds = J.add_once(values, {f"_k_{n}": J.kind(F.col(f"_v_{n}")) for n in names})
+    typed = []
+    for f in schema.fields:
+        v, k = F.col(f"_v_{f.name}"), F.col(f"_k_{f.name}")
+        col = J.as_key(v, k) if f.name == key else J.convert_with_kind(v, k, f.dataType)
+        typed.append(col.alias(f.name))
+    kept = [c for c in parsed.columns if c not in names]
+    return kinds.select(*kept, *typed)
 
 
 def documents(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Keyed document lines with their typed fields.
+    """Keyed document lines with their typed fields (document schema: JSON
+    integers as BIGINT, nested ``meta`` as a struct).
 
     ``keep`` names line columns to carry along (default: the line order
     columns and ``line_id``)."""
     keep = ["line_id"] + ORDER_COLUMNS if keep is None else keep
-    parsed = parse_lines(lines).where(F.col("status") == "document")
-    return parsed.select(*[F.col(c) for c in keep], *typed_columns(F.col("json")))
+    parsed = parse_lines(lines).where(F.col("status") == "document").select(*keep, "json")
+    return with_typed_fields(parsed, document_schema()).drop("json")
 
 
 def first_per_key(df: DataFrame, key: str, order: Column, payload: list[str]) -> DataFrame:
