@@ -183,21 +183,13 @@ def route_reachability_from_sea(spark: SparkSession, folder: str, start: str = "
     return visited
 
 
-def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train a linear model of arrival delay on route, distance and date, and
-    return its predictions for held-out flights.
-
-    Features: one-hot origin and destination, distance, day of week and day
-    of month.  Records are split 80/20 at random (fixed seed); cancelled
-    flights (NULL delay) are left out.  Returns one row per held-out record
-    with ``delay`` and ``prediction``."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    recs = cleaned_records(flight_delays(spark, folder)).where(F.col("delay").isNotNull())
+def delay_features(flights: DataFrame) -> DataFrame:
+    """Distinct flight records with a known delay, as model inputs: cleaned
+    origin and destination (``?`` when missing), distance, day of week and
+    day of month (0 when missing)."""
+    recs = cleaned_records(flights).where(F.col("delay").isNotNull())
     day = F.to_date("date")
-    recs = recs.select(
+    return recs.select(
         "id",
         F.coalesce("origin", F.lit("?")).alias("origin"),
         F.coalesce("destination", F.lit("?")).alias("destination"),
@@ -207,14 +199,32 @@ def delay_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.dayofmonth(day), F.lit(0)).cast("double").alias("dom"),
         F.col("delay").cast("double").alias("delay"),
     )
-    train, test = recs.randomSplit([0.8, 0.2], seed=42)
+
+
+def train_delay_model(train: DataFrame, reg: float = 100.0):
+    """Fit a ridge regression of delay on one-hot origin and destination,
+    distance, day of week and day of month; returns the fitted pipeline.
+    Delays are heavy-tailed and weakly tied to these inputs, so the default
+    shrinkage is strong.  Training runs as distributed Spark ML jobs."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
     stages = [
         StringIndexer(inputCols=["origin", "destination"], outputCols=["o_idx", "d_idx"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["o_idx", "d_idx"], outputCols=["o_vec", "d_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["o_vec", "d_vec", "distance", "dow", "dom"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="delay", regParam=0.1, maxIter=50),
+        LinearRegression(featuresCol="features", labelCol="delay", regParam=reg, maxIter=100),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(test).select(
-        "id", "origin", "destination", "date", "distance", "delay", "prediction"
-    )
+    return Pipeline(stages=stages).fit(train)
+
+
+def delay_prediction_model(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Train a delay model on 80% of the distinct flight records (random
+    split, fixed seed; cancelled flights left out) and return its
+    predictions for the held-out 20%: one row per held-out record with
+    ``delay`` and ``prediction``."""
+    recs = delay_features(flight_delays(spark, folder))
+    train, test = recs.randomSplit([0.8, 0.2], seed=seed)
+    model = train_delay_model(train)
+    return model.transform(test).select("id", "origin", "destination", "date", "distance", "delay", "prediction")
