@@ -65,20 +65,19 @@ def reload(coll: Collection, lines: DataFrame, token: str | None = None, preview
     """Replace the collection with the first document of each key in
     ``lines``.
 
-    The input is read and checked before anything is dropped: with no
-    loadable document :class:`NoDocumentError` is raised and the target is
-    left as it was.  The counts before (the fresh, empty version) and after
+    The documents are staged in a fresh table and checked before the target
+    is touched: with no loadable document :class:`NoDocumentError` is raised
+    and the target is left as it was.  The counts before (the fresh, empty version) and after
     the load are printed, with a preview of ``preview`` documents."""
-    docs = loadable_documents(lines)
-    if docs.isEmpty():
-        raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
     add_missing_columns(coll, document_schema())
     stage = _empty_stage(coll, token or uuid.uuid4().hex)
     before = stage.count()
     print(f"count before: {before}")
-    append(stage, docs)
+    append(stage, loadable_documents(lines))
     after = stage.count()
     print(f"count after: {after}")
+    if after == 0:
+        raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
     stage.read().orderBy("id").limit(preview).show(truncate=False)
     swap_in(coll, stage.table)
     lines_read = count_documents(lines)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docket.functions import json_values as J
 from docket.operators.collection import Collection, append, conform_to, replace
 from docket.schema import LINES_SCHEMA, document_schema
-from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines
+from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines, with_typed_fields
 
 DOCUMENT_COLUMNS = [f.name for f in document_schema().fields]
 LATE_MS = 3_600_000
@@ -85,32 +85,31 @@ class FirstArrivalLoad:
         self.audit_path = audit_path
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of lines."""
-        batch = batch.persist()
+        """Apply one micro-batch of lines: each line is parsed and typed once,
+        kept for the three outputs, then released."""
+        typed = with_typed_fields(parse_lines(batch), document_schema()).drop("json").persist()
         try:
-            self.write_quarantine(batch, batch_id)
-            self.insert_documents(batch)
-            self.write_audit(batch, batch_id)
+            self.write_quarantine(typed, batch_id)
+            self.insert_documents(typed)
+            self.write_audit(typed, batch_id)
         finally:
-            batch.unpersist()
+            typed.unpersist()
 
-    def write_quarantine(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        bad = parsed.where(F.col("status") != "document").select(
+    def write_quarantine(self, typed: DataFrame, batch_id: int) -> None:
+        bad = typed.where(F.col("status") != "document").select(
             "line_id", "file_name", "line_no", F.col("status").alias("reason"), "value", F.lit(batch_id).alias("batch_id")
         )
         bad.write.mode("append").parquet(self.quarantine_path)
 
-    def insert_documents(self, batch: DataFrame) -> None:
-        docs = documents(batch)
+    def insert_documents(self, typed: DataFrame) -> None:
+        docs = typed.where(F.col("status") == "document")
         firsts = first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS + ["line_id"])
         new = firsts.join(self.coll.read().select("id"), "id", "left_anti")
         append(self.coll, new.withColumnRenamed("line_id", "_line_id"))
 
-    def write_audit(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
+    def write_audit(self, typed: DataFrame, batch_id: int) -> None:
         stored = self.coll.read().select(F.col("id").alias("_sid"), "_line_id")
-        joined = parsed.join(stored, parsed["id"] == stored["_sid"], "left")
+        joined = typed.select("line_id", "file_name", "id", "status").join(stored, F.col("id") == stored["_sid"], "left")
         is_doc = F.col("status") == "document"
         inserted = is_doc & (F.col("_line_id") == F.col("line_id"))
         audit = joined.groupBy("file_name").agg(
