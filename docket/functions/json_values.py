@@ -110,11 +110,6 @@ def as_bigint(value: Column, value_kind: Column | None = None) -> Column:
     return F.when(k == "integer", F.try_variant_get(value, "$", "bigint"))
 
 
-def as_int(value: Column, value_kind: Column | None = None) -> Column:
-    """The value when it is a JSON integer within INT, else NULL."""
-    k = kind(value) if value_kind is None else value_kind
-    return F.when(k == "integer", F.try_variant_get(value, "$", "int"))
-
 
 def as_key(value: Column, value_kind: Column | None = None) -> Column:
     """Document key: a JSON string as is, or a JSON integer as its digits."""
@@ -122,25 +117,6 @@ def as_key(value: Column, value_kind: Column | None = None) -> Column:
     return F.when(k.isin("string", "integer"), F.variant_get(value, "$", "string"))
 
 
-def as_string_array(value: Column) -> Column:
-    """A JSON array as ARRAY<STRING>; non-string elements become NULL."""
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return F.when(
-        kind(value) == "array",
-        F.transform(elements, lambda e: as_string(e)),
-    )
-
-
-def as_meta(value: Column) -> Column:
-    """The nested ``meta`` object as struct<src, tags, q>, converted exactly."""
-    return F.when(
-        kind(value) == "object",
-        F.struct(
-            as_string(field(value, "src")).alias("src"),
-            as_string_array(field(value, "tags")).alias("tags"),
-            as_double(field(value, "q")).alias("q"),
-        ),
-    )
 
 
 def fields_map(parsed: Column) -> Column:

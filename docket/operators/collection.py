@@ -161,10 +161,6 @@ def swap_in(coll: Collection, stage: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {stage}")
 
 
-def open_collection(spark: SparkSession, table: str, root: str, buckets: int = DEFAULT_BUCKETS) -> Collection:
-    """Handle on an existing collection table."""
-    return Collection(spark, table, root, buckets)
-
 
 def bucket_of(key: F.Column, buckets: int) -> F.Column:
     """Bucket number Spark's bucketed writes give a key: a Murmur3 hash of the

@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 # Tasks get this module's code by value, so executors need only pandas, not
 # this package installed.
@@ -77,8 +76,3 @@ def export_json_lines(df: DataFrame, folder: str, replace: bool = False) -> None
     are replaced; otherwise the folder must not exist yet."""
     mode = "overwrite" if replace else "errorifexists"
     df.write.mode(mode).option("ignoreNullFields", "true").json(folder)
-
-
-def read_json_lines(df_reader, folder: str, schema: T.StructType) -> DataFrame:
-    """Read JSON Lines files back with a declared schema."""
-    return df_reader.schema(schema).json(folder)

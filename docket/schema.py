@@ -37,10 +37,6 @@ VALUE_FIELDS = [n for n in COLLECTION_ORDER if n != "id"]
 # compared left to right.
 TIE_FIELDS = ["bearing", "dest", "dist", "lat", "lon", "orig", "rtid", "secsToDep", "speed"]
 
-DOUBLE_FIELDS = ["bearing", "dist", "lon", "lat", "speed"]
-STRING_FIELDS = ["id", "dest", "orig"]
-INT_FIELDS = ["rtid", "secsToDep"]
-
 META_TYPE = T.StructType(
     [
         T.StructField("src", T.StringType()),

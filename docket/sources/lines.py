@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from docket.functions import json_values as J
 from docket.schema import document_schema
 
-LINE_COLUMNS = ["line_id", "file_name", "line_no", "arrived_at", "value"]
-
 # Lines are ordered by arrival, then file, then position in the file.
 ORDER_COLUMNS = ["arrived_at", "file_name", "line_no"]
 
@@ -90,11 +88,6 @@ def first_per_key(df: DataFrame, key: str, order: Column, payload: list[str]) ->
     return picked.select(key, *[F.col("_first")[c].alias(c) for c in payload if c != key])
 
 
-def last_per_key(df: DataFrame, key: str, order: Column, payload: list[str]) -> DataFrame:
-    """One row per key: the payload of the row that sorts last by ``order``."""
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*payload), order).alias("_last"))
-    return picked.select(key, *[F.col("_last")[c].alias(c) for c in payload if c != key])
-
 
 def loadable_documents(lines: DataFrame) -> DataFrame:
     """The documents a full load keeps: the first line per key in line order."""

@@ -116,7 +116,6 @@ def test_bucketed_collection_layout(spark):
     ids = [r["id"] for r in rows]
     assert len(ids) == len(set(ids)) == pq.read_metadata(f"{path}/plane_docs.parquet").num_rows
     assert all(0 <= r["bucket"] < 64 for r in rows)
-    table = [t for t in spark.catalog.listTables(spark.catalog.listDatabases()[-1].name)]
     files = spark.sql("SELECT input_file_name() AS f, id FROM " + _last_planes_table(spark)).collect()
     per_file = collections.defaultdict(set)
     for r in files:
@@ -124,7 +123,6 @@ def test_bucketed_collection_layout(spark):
     bucket = {r["id"]: r["bucket"] for r in rows}
     for b, members in per_file.items():
         assert {bucket[i] for i in members} == {b}
-    assert table is not None
 
 
 def _last_planes_table(spark):
