@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from docket.schema import widened
 
 DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 16
+MAX_BUCKETS = 65536
 
 
 @dataclass(frozen=True)
@@ -75,19 +77,33 @@ def _save(df: DataFrame, table: str, path: str, buckets: int) -> None:
     )
 
 
+def suggested_buckets(data: DataFrame | None, partitions_per_bucket: int = 4) -> int:
+    """A bucket count that grows with the data: about one bucket per
+    ``partitions_per_bucket`` input splits (each split is at most
+    ``spark.sql.files.maxPartitionBytes``), rounded up to a power of two
+    between 16 and 65536.  Only planning is needed, no data is read."""
+    if data is None:
+        return MIN_BUCKETS
+    splits = data.rdd.getNumPartitions()
+    wanted = max(MIN_BUCKETS, -(-splits // partitions_per_bucket))
+    return min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
+
+
 def create_collection(
     spark: SparkSession,
     table: str,
     root: str,
     schema: T.StructType,
     data: DataFrame | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> Collection:
     """Create a collection, empty or holding ``data``.
 
     ``schema`` gives the columns; INT columns are widened to BIGINT.  Keys of
-    ``data`` must be unique and non-null.
+    ``data`` must be unique and non-null.  Without ``buckets`` the count is
+    sized from the data (:func:`suggested_buckets`).
     """
+    buckets = suggested_buckets(data) if buckets is None else buckets
     schema = widened(schema)
     if data is None:
         data = spark.createDataFrame([], schema)

@@ -59,15 +59,24 @@ def deliver_batches(df: DataFrame, sink: BatchSink, batch_size: int = 100) -> in
 
 class FolderSink:
     """A sink that writes each batch it is handed as one JSON Lines file, with
-    a unique name, into a shared folder."""
+    a unique name, into a folder every executor can reach (any filesystem
+    URI that Arrow supports, or a local path)."""
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        if folder.startswith("file:") and not folder.startswith("file://"):
+            folder = "file://" + folder.removeprefix("file:")
+        elif "://" not in folder:
+            folder = "file://" + os.path.abspath(folder)
+        self.folder = folder
 
     def __call__(self, batch: pd.DataFrame) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.jsonl")
-        batch.to_json(name, orient="records", lines=True, force_ascii=False)
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(self.folder)
+        filesystem.create_dir(base, recursive=True)
+        text = batch.to_json(orient="records", lines=True, force_ascii=False)
+        with filesystem.open_output_stream(f"{base}/batch-{uuid.uuid4().hex}.jsonl") as out:
+            out.write(text.encode("utf-8"))
 
 
 def export_json_lines(df: DataFrame, folder: str, replace: bool = False) -> None:

@@ -17,12 +17,9 @@ from docket.schema import COLLECTION_ORDER, VALUE_FIELDS, declared_schema, widen
 from docket.session import new_database
 from docket.sources.tables import plane_docs, plane_updates
 
-# Buckets of the collections these jobs store.
-BUCKETS = 16
-
-
-def stored_planes(spark: SparkSession, folder: str, label: str, buckets: int = BUCKETS) -> tuple[Collection, str]:
-    """Store ``plane_docs`` as a new collection; returns it and a scratch folder."""
+def stored_planes(spark: SparkSession, folder: str, label: str, buckets: int | None = None) -> tuple[Collection, str]:
+    """Store ``plane_docs`` as a new collection (buckets sized from the data
+    unless given); returns it and a scratch folder."""
     db, work = new_database(spark, label)
     coll = create_collection(
         spark, f"`{db}`.planes", f"{work}/planes", declared_schema(), plane_docs(spark, folder), buckets
@@ -136,3 +133,12 @@ def collection_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of documents in the stored plane collection, across all buckets."""
     docs = plane_docs(spark, folder)
     return docs.agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def stored_documents_of_incoming(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents whose key occurs in the incoming batch: a key-list
+    lookup against the bucketed collection (a semi join that shuffles only
+    the incoming keys, map-side deduplicated)."""
+    coll, _ = stored_planes(spark, folder, "key_list_lookup")
+    keys = plane_updates(spark, folder).where(F.col("id").isNotNull()).select("id")
+    return _collection_columns(coll.read().join(keys, "id", "left_semi"))

@@ -245,7 +245,7 @@ def template_insert_run(spark: SparkSession, folder: str, template_id: int = 1,
     """Insert template copies into the stored collection, tolerating
     failures, and count the outcomes."""
     db, work = new_database(spark, "template_insert")
-    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", declared_schema(), plane_docs(spark, folder), 16)
+    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", declared_schema(), plane_docs(spark, folder))
     copies = expand_template(spark, plane_templates(spark, folder), template_id, first, n)
     decided = W.tolerant_insert(coll, copies, W.earliest_report(), f"{work}/outcomes")
     return decided.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -10,8 +10,8 @@ from docket.functions import json_values as J
 from docket.operators import keyed_writes as W
 from docket.operators import line_checks as C
 from docket.operators import reload as R
-from docket.operators.collection import add_missing_columns, create_collection
-from docket.plans.keyed_loads import BUCKETS, stored_planes
+from docket.operators.collection import add_missing_columns, create_collection, suggested_buckets
+from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
 from docket.session import new_database
 from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines, with_typed_fields
@@ -45,9 +45,11 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The quarantine is written beside the loaded collection."""
     db, work = new_database(spark, "quarantine")
-    loadable, quarantined = C.split_lines(plane_lines(spark, folder))
+    lines = plane_lines(spark, folder)
+    loadable, quarantined = C.split_lines(lines)
     quarantined.select("line_id", "file_name", "line_no", "reason", "value").write.parquet(f"{work}/quarantine")
-    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", document_schema(), None, BUCKETS)
+    buckets = suggested_buckets(lines)
+    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", document_schema(), None, buckets)
     docs = with_typed_fields(loadable.select("line_id", *ORDER_COLUMNS, "json"), document_schema()).drop("json")
     W.append_new_keys(coll, first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS))
     return spark.read.parquet(f"{work}/quarantine")
@@ -149,8 +151,9 @@ def raw_document_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _raw_collection(spark: SparkSession, folder: str, label: str):
     db, work = new_database(spark, label)
-    raw = create_collection(spark, f"`{db}`.raw_planes", f"{work}/raw_planes", R.RAW_SCHEMA, None, BUCKETS)
-    W.append_new_keys(raw, R.raw_documents(plane_lines(spark, folder)))
+    lines = plane_lines(spark, folder)
+    raw = create_collection(spark, f"`{db}`.raw_planes", f"{work}/raw_planes", R.RAW_SCHEMA, None, suggested_buckets(lines))
+    W.append_new_keys(raw, R.raw_documents(lines))
     return raw
 
 
@@ -201,3 +204,30 @@ def schema_evolving_upsert(spark: SparkSession, folder: str) -> DataFrame:
     W.upsert(coll, winners, F.lit(0))
     return coll.read().select(*DOCUMENT_COLUMNS)
 
+
+
+def quarantine_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and reason, how many lines a load would quarantine, with the
+    file's line count, to rank the feeds that send bad lines."""
+    lines = plane_lines(spark, folder)
+    _, quarantined = C.split_lines(lines)
+    per_reason = quarantined.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_lines"))
+    joined = per_reason.join(per_file, "file_name")
+    return joined.select(
+        "file_name", "reason", "n_lines", "file_lines", (F.col("n_lines") / F.col("file_lines")).alias("share")
+    )
+
+
+def late_report_share_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination (NULL when missing), the reports with an integer ts, how
+    many arrived more than an hour after their ts, and that share: a sign of
+    slow feeds for the routes into that airport."""
+    parsed = parse_lines(plane_lines(spark, folder)).where(F.col("json").isNotNull())
+    fields = J.add_once(
+        parsed.select("arrived_at", "json"),
+        {"ts": J.as_bigint(J.field(F.col("json"), "ts")), "dest": J.as_string(J.field(F.col("json"), "dest"))},
+    ).where(F.col("ts").isNotNull())
+    late = F.col("ts") < F.unix_millis("arrived_at") - LATE_MS
+    per_dest = fields.groupBy("dest").agg(F.count(F.lit(1)).alias("n_reports"), F.count_if(late).alias("n_late"))
+    return per_dest.select("dest", "n_reports", "n_late", (F.col("n_late") / F.col("n_reports")).alias("late_share"))

@@ -218,3 +218,26 @@ def test_freshness_arrival_is_utc(spark):
     path = str(data_dir() / "sf0.001")
     rows = RL.file_freshness_audit(spark, path).collect()
     assert all(isinstance(r["arrived_at"], dt.datetime) for r in rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_summary_matches_brute_force(spark, folder):
+    path = str(data_dir() / folder)
+    per, total = collections.Counter(), collections.Counter()
+    for line in B.lines(path):
+        total[line["file_name"]] += 1
+        text = line["value"]
+        obj = None if B.is_blank(text) else B.as_object(text)
+        if B.is_blank(text):
+            reason = "blank"
+        elif obj is None:
+            reason = "malformed"
+        elif B.key(obj) is None:
+            reason = "missing_id"
+        elif any(obj.get(n) is not None and B.convert(obj.get(n), t) is None for n, t in B.DECLARED if n != "id"):
+            reason = "bad_type"
+        else:
+            continue
+        per[(line["file_name"], reason)] += 1
+    got = {(r["file_name"], r["reason"]): (r["n_lines"], r["file_lines"]) for r in RL.quarantine_summary_by_file(spark, path).collect()}
+    assert got == {k: (n, total[k[0]]) for k, n in per.items()}
