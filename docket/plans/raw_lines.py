@@ -14,7 +14,7 @@ from docket.operators.collection import add_missing_columns, create_collection,
 from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
 from docket.session import new_database
-from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines, with_typed_fields
+from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines
 from docket.sources.tables import plane_lines
 
 DOCUMENT_COLUMNS = [f.name for f in document_schema().fields]
@@ -43,14 +43,18 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Validate a JSON Lines load: quarantine every line a load cannot take,
     with the first reason that applies, and load all the others.
 
-    The quarantine is written beside the loaded collection."""
+    Lines are parsed, checked and typed in one pass and written once to the
+    job's folder; the quarantine (beside the loaded collection) and the load
+    both read that copy instead of parsing the JSON again."""
     db, work = new_database(spark, "quarantine")
     lines = plane_lines(spark, folder)
-    loadable, quarantined = C.split_lines(lines)
-    quarantined.select("line_id", "file_name", "line_no", "reason", "value").write.parquet(f"{work}/quarantine")
-    buckets = suggested_buckets(lines)
-    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", document_schema(), None, buckets)
-    docs = with_typed_fields(loadable.select("line_id", *ORDER_COLUMNS, "json"), document_schema()).drop("json")
+    checked = C.checked_lines(lines)
+    checked.write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    bad = checked.where(F.col("reason").isNotNull())
+    bad.select("line_id", "file_name", "line_no", "reason", "value").write.parquet(f"{work}/quarantine")
+    coll = create_collection(spark, f"`{db}`.planes", f"{work}/planes", document_schema(), None, suggested_buckets(lines))
+    docs = checked.where(F.col("reason").isNull())
     W.append_new_keys(coll, first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS))
     return spark.read.parquet(f"{work}/quarantine")
 
