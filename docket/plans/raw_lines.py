@@ -15,7 +15,7 @@ from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
 from docket.session import new_database
 from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines
-from docket.sources.tables import plane_lines
+from docket.sources.tables import plane_docs, plane_lines
 
 DOCUMENT_COLUMNS = [f.name for f in document_schema().fields]
 
@@ -213,14 +213,7 @@ def schema_evolving_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and reason, how many lines a load would quarantine, with the
     file's line count, to rank the feeds that send bad lines."""
-    lines = plane_lines(spark, folder)
-    _, quarantined = C.split_lines(lines)
-    per_reason = quarantined.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_lines"))
-    joined = per_reason.join(per_file, "file_name")
-    return joined.select(
-        "file_name", "reason", "n_lines", "file_lines", (F.col("n_lines") / F.col("file_lines")).alias("share")
-    )
+    return C.quarantine_summary(plane_lines(spark, folder))
 
 
 def late_report_share_by_destination(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,3 +228,32 @@ def late_report_share_by_destination(spark: SparkSession, folder: str) -> DataFr
     late = F.col("ts") < F.unix_millis("arrived_at") - LATE_MS
     per_dest = fields.groupBy("dest").agg(F.count(F.lit(1)).alias("n_reports"), F.count_if(late).alias("n_late"))
     return per_dest.select("dest", "n_reports", "n_late", (F.col("n_late") / F.col("n_reports")).alias("late_share"))
+
+
+def stale_share_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrived file: its document lines, those whose key is stored, how
+    many of these are older than the stored document (both ``ts`` integers,
+    compared as written) and that share.  A file with a high share replays
+    old data that a plain upsert would roll back.
+
+    Lines are first counted per (file, key, ts) on the map side, so repeated
+    lines and a plane reported many times shrink before the join with the
+    stored keys; the stored side is unique by key, so the join never
+    multiplies rows."""
+    parsed = parse_lines(plane_lines(spark, folder)).where(F.col("status") == "document")
+    rows = J.add_once(parsed.select("file_name", "id", "json"), {"ts": J.as_bigint(J.field(F.col("json"), "ts"))})
+    per_key = rows.groupBy("file_name", "id", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    stored = plane_docs(spark, folder).select(F.col("id").alias("_sid"), F.col("ts").alias("_sts"))
+    joined = per_key.join(stored, per_key["id"] == stored["_sid"], "left")
+    n = F.col("_n")
+    stale = F.coalesce(F.col("ts") < F.col("_sts"), F.lit(False))
+    per_file = joined.groupBy("file_name").agg(
+        F.sum(n).alias("n_documents"),
+        F.sum(F.when(F.col("_sid").isNotNull(), n).otherwise(0)).alias("n_stored_key"),
+        F.sum(F.when(stale, n).otherwise(0)).alias("n_stale"),
+    )
+    return per_file.select(
+        "file_name",
+        *[F.col(c).cast("bigint").alias(c) for c in ["n_documents", "n_stored_key", "n_stale"]],
+        F.when(F.col("n_stored_key") > 0, F.col("n_stale") / F.col("n_stored_key")).alias("stale_share"),
+    )

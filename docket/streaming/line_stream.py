@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docket.functions import json_values as J
+from docket.operators import line_checks as C
 from docket.operators.collection import Collection, append, conform_to, replace
 from docket.schema import LINES_SCHEMA, document_schema
 from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines, with_typed_fields
@@ -178,6 +179,33 @@ class NewestReportUpsert:
         return self.coll.read().select(*DOCUMENT_COLUMNS)
 
 
+class QuarantineSummary:
+    """Continuous quarantine summary: per arriving file and reason, how many
+    lines a load sets aside, the file's line count and their share.
+
+    Each micro-batch counts its own lines per file (one map-side combined
+    aggregate) and appends one row per file, tagged with the batch id; no
+    state is kept between batches.  The result adds up the rows of each file
+    over its batches, once per batch id, so a replayed batch is not counted
+    twice and a file whose lines span batches is still counted in full."""
+
+    def __init__(self, spark: SparkSession, output_path: str):
+        self.spark = spark
+        self.output_path = output_path
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        counts = C.quarantine_counts(batch).withColumn("batch_id", F.lit(batch_id))
+        counts.write.mode("append").parquet(self.output_path)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+        return _run(stream, self.process_batch, checkpoint)
+
+    def result(self) -> DataFrame:
+        out = self.spark.read.parquet(self.output_path).dropDuplicates(["batch_id", "file_name"])
+        sums = [F.sum(c).alias(c) for c in ["file_lines"] + [f"n_{r}" for r in C.QUARANTINE_REASONS]]
+        return C.unfold_quarantine_counts(out.groupBy("file_name").agg(*sums))
+
+
 def on_time_reports(lines: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Lines that are one JSON object with an integer ``ts`` no more than
     ``late_ms`` before their file's arrival: ``event_time`` (ts as epoch
