@@ -34,10 +34,12 @@ LATE_MS = 3_600_000
 
 def read_line_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the line files of ``landing`` in arrival order, a few files per
-    micro-batch."""
+    micro-batch.  Files may sit in subfolders of the landing folder (one per
+    day or per arrival, say); folder names are not read as columns."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
 
