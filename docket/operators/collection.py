@@ -18,6 +18,8 @@ older documents.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +157,44 @@ def stage(coll: Collection, new_documents: DataFrame, token: str) -> str:
     return name
 
 
+@contextmanager
+def bucket_layout_kept(spark: SparkSession) -> Iterator[None]:
+    """Within this block, scans of bucketed tables keep their bucket layout
+    even where no join or aggregate above asks for it.  A version rewritten
+    from a bucketed collection is then written bucket by bucket, one task
+    per bucket, with no shuffle of the stored documents."""
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def stage_parts(coll: Collection, kept: DataFrame, added: DataFrame, token: str) -> str:
+    """Like :func:`stage`, for a new version made of two parts: ``kept``, the
+    bulk, laid out by bucket already (so its write shuffles nothing), and
+    ``added``, a few new documents appended to it.  The staging table takes
+    its final name only once both parts are written, so a stopped run never
+    leaves a half-written version that looks finished."""
+    add_missing_columns(coll, kept.schema)
+    add_missing_columns(coll, added.schema)
+    name = f"{coll.table}__stage_{token}"
+    if not coll.spark.catalog.tableExists(name):
+        schema = coll.schema()
+        unique = uuid.uuid4().hex[:8]
+        partial = f"{name}__part_{unique}"
+        with bucket_layout_kept(coll.spark):
+            _save(conform_to(kept, schema), partial, f"{coll.root}/v-{token}-{unique}", coll.buckets)
+        conform_to(added, schema).repartition(coll.buckets, "id").write.insertInto(partial)
+        coll.spark.sql(f"ALTER TABLE {partial} RENAME TO {name}")
+    return name
+
+
 def replace(coll: Collection, new_documents: DataFrame, token: str | None = None) -> Collection:
     """Replace the collection's documents with ``new_documents``.
 

@@ -23,13 +23,14 @@ sorts, so no task has to hold all rows of a hot key.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docket.operators.collection import Collection, append, conform_to, stage, swap_in
+from docket.operators.collection import Collection, append, stage_parts, swap_in
 from docket.schema import TIE_FIELDS
 
 
@@ -191,52 +192,77 @@ def strict_insert(coll: Collection, incoming: DataFrame, violations_path: str, k
 
 
 def latest_incoming(incoming: DataFrame, last: Column, key: str = "id") -> DataFrame:
-    """One row per non-null incoming key: the row that sorts last by ``last``."""
+    """One row per non-null incoming key: the row that sorts last by ``last``.
+
+    The key is taken from the grouping column, so the result stays
+    hash-partitioned by key for a join that follows."""
     cols = incoming.columns
     payload = F.struct(*[F.col(c) for c in cols])
     winners = incoming.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(payload, last).alias("_w"))
-    return winners.select(*[F.col("_w")[c].alias(c) for c in cols])
-
+    return winners.select(*[(F.col(key) if c == key else F.col("_w")[c]).alias(c) for c in cols])
+
+
+def merge_by_key(
+    stored: DataFrame,
+    winners: DataFrame,
+    take_new: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+    buckets: int,
+    key: str = "id",
+) -> tuple[DataFrame, DataFrame]:
+    """Merge ``winners`` (unique by key) into stored documents, in two parts:
+
+    * ``kept``: every stored document, replaced by the winner of its key where
+      ``take_new(s, w)`` holds (``s(c)`` and ``w(c)`` give column ``c`` of
+      the stored and of the winning row);
+    * ``added``: the winners whose key is not stored.
+
+    Winners are hash-partitioned by key into the collection's bucket count,
+    so the join reads a bucketed collection in place and ``kept`` stays laid
+    out by bucket: writing it back as a bucketed table needs no shuffle of
+    the stored documents.  Only the incoming side is ever shuffled."""
+    cols = list(dict.fromkeys(stored.columns + winners.columns))
+    laid_out = winners.repartition(buckets, key)
+    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
+    w = laid_out.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns])
+    joined = s.join(w, s[f"_s_{key}"] == w[f"_w_{key}"], "left")
 
-def upserted(stored: DataFrame, incoming: DataFrame, last: Column, key: str = "id") -> DataFrame:
-    """The documents after an upsert: the last incoming row of each key
-    replaces the stored document or is added; other stored rows stay."""
-    winners = latest_incoming(incoming, last, key)
-    kept = stored.join(winners.select(key), key, "left_anti")
-    return kept.unionByName(winners, allowMissingColumns=True)
+    def old(c: str) -> Column:
+        return F.col(f"_s_{c}") if c in stored.columns else F.lit(None)
 
+    def new(c: str) -> Column:
+        return F.col(f"_w_{c}") if c in winners.columns else F.lit(None)
 
-def upserted_if_newer(stored: DataFrame, incoming: DataFrame, last: Column, key: str = "id", ts: str = "ts") -> DataFrame:
-    """Like :func:`upserted`, but a stored document is replaced only when the
-    winning incoming row has a greater ``ts``, or the stored ``ts`` is NULL
-    and the incoming one is not."""
-    winners = latest_incoming(incoming, last, key)
-    cols = list(dict.fromkeys(stored.columns + winners.columns))
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
-    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns])
-    j = s.join(w, s[f"_s_{key}"] == w[f"_w_{key}"], "full_outer")
-    take_new = F.col(f"_w_{key}").isNotNull() & (
-        F.col(f"_s_{key}").isNull()
-        | (F.col(f"_w_{ts}") > F.col(f"_s_{ts}"))
-        | (F.col(f"_s_{ts}").isNull() & F.col(f"_w_{ts}").isNotNull())
+    replace = F.col(f"_w_{key}").isNotNull() & take_new(old, new)
+    kept = joined.select(
+        *[(old(c) if c == key else F.when(replace, new(c)).otherwise(old(c))).alias(c) for c in cols]
     )
+    added = laid_out.join(stored.select(key), key, "left_anti")
+    return kept, added
+
 
-    def pick(c: str) -> Column:
-        new = F.col(f"_w_{c}") if c in winners.columns else F.lit(None)
-        old = F.col(f"_s_{c}") if c in stored.columns else F.lit(None)
-        return F.when(take_new, new).otherwise(old).alias(c)
+def _always(old: Callable[[str], Column], new: Callable[[str], Column]) -> Column:
+    return F.lit(True)
 
-    return j.select(*[pick(c) for c in cols])
+
+def newer_ts(ts: str = "ts") -> Callable[[Callable[[str], Column], Callable[[str], Column]], Column]:
+    """Replace only when the incoming ``ts`` is greater, or the stored one is
+    NULL and the incoming one is not."""
+
+    def take(old: Callable[[str], Column], new: Callable[[str], Column]) -> Column:
+        return (new(ts) > old(ts)) | (old(ts).isNull() & new(ts).isNotNull())
+
+    return take
 
 
 def stage_upsert(coll: Collection, incoming: DataFrame, last: Column, token: str, only_newer: bool = False) -> str:
     """First step of an upsert: write the full result as load ``token``'s
-    staging table (kept as it is if an earlier run finished it)."""
-    if only_newer:
-        result = upserted_if_newer(coll.read(), incoming, last)
-    else:
-        result = upserted(coll.read(), incoming, last)
-    return stage(coll, conform_to(result, _union_schema(coll, incoming)), token)
+    staging table (kept as it is if an earlier run finished it).
+
+    The last incoming row of each key replaces the stored document (with
+    ``only_newer``, only when its ``ts`` is newer) or is added."""
+    winners = latest_incoming(incoming, last)
+    kept, added = merge_by_key(coll.read(), winners, newer_ts() if only_newer else _always, coll.buckets)
+    return stage_parts(coll, kept, added, token)
 
 
 def upsert(coll: Collection, incoming: DataFrame, last: Column, token: str | None = None, only_newer: bool = False) -> Collection:
@@ -246,10 +272,3 @@ def upsert(coll: Collection, incoming: DataFrame, last: Column, token: str | Non
     finished by running again with the same ``token``."""
     swap_in(coll, stage_upsert(coll, incoming, last, token or uuid.uuid4().hex, only_newer))
     return coll
-
-
-def _union_schema(coll: Collection, incoming: DataFrame) -> T.StructType:
-    fields = list(coll.schema().fields)
-    have = {f.name for f in fields}
-    fields += [f for f in incoming.schema.fields if f.name not in have]
-    return T.StructType(fields)

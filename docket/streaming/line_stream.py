@@ -17,14 +17,15 @@ commit was not recorded in the checkpoint, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docket.functions import json_values as J
 from docket.operators import line_checks as C
-from docket.operators.collection import Collection, append, conform_to, replace
+from docket.operators.collection import Collection, append, stage_parts, swap_in
+from docket.operators.keyed_writes import merge_by_key
 from docket.schema import LINES_SCHEMA, document_schema
 from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines, with_typed_fields
 
@@ -147,10 +148,14 @@ class NewestReportUpsert:
     greatest integer ``ts`` (NULL lowest), later lines in arrival order
     winning ties.  A late line never replaces a newer document.
 
-    Each micro-batch stages the full new version under a name made from the
-    batch id and swaps it in, so a replayed batch finishes the same swap.
-    The collection keeps each document's line position (``_arrived_at``,
-    ``_file_name``, ``_line_no``) to break ties across batches."""
+    Each micro-batch writes a new version and swaps it in, staged under a
+    name made from the batch id, so a replayed batch finishes the same swap.
+    The new version is merged bucket by bucket: stored buckets are read in
+    place and only the batch's winners are shuffled to meet them, so the
+    cost per micro-batch is one read and one write of the collection, never
+    a shuffle of it.  The collection keeps each document's line position
+    (``_arrived_at``, ``_file_name``, ``_line_no``) to break ties across
+    batches."""
 
     ORDER = ["_arrived_at", "_file_name", "_line_no"]
 
@@ -163,16 +168,15 @@ class NewestReportUpsert:
         )
         cols = DOCUMENT_COLUMNS + self.ORDER
         rank = F.struct(F.col("ts"), *[F.col(c) for c in self.ORDER])
-        winners = docs.groupBy("id").agg(F.max_by(F.struct(*cols), rank).alias("w")).select("w.*")
-        stored = self.coll.read()
-        s = stored.select(*[F.col(c).alias(f"s{c}") for c in cols])
-        w = winners.select(*[F.col(c).alias(f"w{c}") for c in cols])
-        j = s.join(w, s["sid"] == w["wid"], "full_outer")
-        s_rank = F.struct(*[F.col(f"s{c}").alias(c) for c in ["ts"] + self.ORDER])
-        w_rank = F.struct(*[F.col(f"w{c}").alias(c) for c in ["ts"] + self.ORDER])
-        take_new = F.col("wid").isNotNull() & (F.col("sid").isNull() | (w_rank > s_rank))
-        merged = j.select(*[F.when(take_new, F.col(f"w{c}")).otherwise(F.col(f"s{c}")).alias(c) for c in cols])
-        replace(self.coll, conform_to(merged, self.coll.schema()), token=f"b{batch_id}")
+        winners = docs.groupBy("id").agg(F.max_by(F.struct(*cols), rank).alias("w"))
+        winners = winners.select("id", *[F.col("w")[c].alias(c) for c in cols if c != "id"])
+
+        def newer(old, new) -> Column:
+            ranked = ["ts"] + self.ORDER
+            return F.struct(*[new(c).alias(c) for c in ranked]) > F.struct(*[old(c).alias(c) for c in ranked])
+
+        kept, added = merge_by_key(self.coll.read(), winners, newer, self.coll.buckets)
+        swap_in(self.coll, stage_parts(self.coll, kept, added, f"b{batch_id}"))
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return _run(stream, self.process_batch, checkpoint)

@@ -172,3 +172,31 @@ def test_batched_export_batches(spark, tmp_path):
         sizes = sorted(sum(1 for _ in open(f)) for f in glob.glob(str(out / "*.jsonl")))
         expected = sorted([100] * (n // 100) + ([n % 100] if n % 100 else []))
         assert sizes == expected
+
+
+def test_upsert_rewrites_bucket_by_bucket(spark):
+    from docket.operators import keyed_writes as W
+    from docket.operators.collection import bucket_layout_kept, conform_to
+    from docket.plans.keyed_loads import stored_planes
+    from docket.sources.tables import plane_updates
+
+    path = str(data_dir() / "sf0.01")
+    coll, _ = stored_planes(spark, path, "bucket_merge", buckets=32)
+    winners = W.latest_incoming(plane_updates(spark, path), W.latest_report())
+    kept, _ = W.merge_by_key(coll.read(), winners, W.newer_ts(), coll.buckets)
+    with bucket_layout_kept(spark):
+        plan = conform_to(kept, coll.schema()).repartition(coll.buckets, "id")._jdf.queryExecution().executedPlan().toString()
+    # The stored side is read in place and nothing above the join shuffles:
+    # only the incoming winners are repartitioned.
+    above_join, below_join = plan.split("Join", 1)
+    assert "Exchange" not in above_join and "Bucketed: true" in below_join
+
+    W.upsert(coll, plane_updates(spark, path), W.latest_report(), only_newer=True)
+    files = spark.sql(f"SELECT input_file_name() AS f, id FROM {coll.table}").collect()
+    bucket_of_row = {r["id"]: r["b"] for r in coll.read().select("id", bucket_of(F.col("id"), 32).alias("b")).collect()}
+    per_file = collections.defaultdict(set)
+    for r in files:
+        per_file[r["f"]].add(bucket_of_row[r["id"]])
+    assert all(len(bs) == 1 for bs in per_file.values())
+    per_bucket = collections.Counter(int(re.search(r"_(\d{5})\.c\d+", f).group(1)) for f in per_file)
+    assert max(per_bucket.values()) <= 2
