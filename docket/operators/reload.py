@@ -6,12 +6,12 @@ The new documents are staged in a fresh table first; the target is touched
 only once the staged version is complete, so a bad input never destroys the
 stored documents.
 
-A resumable reload does the same file by file: files are taken in arrival
-order, a batch of files at a time, each batch adds only keys the staged
-version does not hold yet, and the files of each finished batch are recorded
-in a progress table.  A restart skips the recorded files; a batch stopped
-between its write and its record is simply applied again, which adds nothing
-because all its keys are already there.
+A resumable reload does the same batch by batch: the documents are chosen
+once and written partitioned by the batch of the file (in arrival order)
+their line came from; each batch appends its partition to the staged
+version and is recorded in a progress table.  A restart skips the recorded
+batches; a batch stopped between its write and its record is applied again
+adding only the keys it had not written yet.
 
 A raw collection stores each document's exact text beside its key
 (``id STRING, doc STRING``), with no table schema.
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from docket.functions import json_values as J
 from docket.operators.collection import (
@@ -36,7 +37,7 @@ from docket.operators.collection import (
     swap_in,
 )
 from docket.schema import document_schema, widened
-from docket.sources.lines import first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
+from docket.sources.lines import documents, first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
 
 
 class NoDocumentError(ValueError):
@@ -91,9 +92,18 @@ def resumable_reload(
     files_per_batch: int = 16,
     stop_after_batches: int | None = None,
 ) -> bool:
-    """Reload file batch by file batch, recording progress, so that a stopped
-    run started again with the same ``token`` finishes with exactly the rows
-    of one uninterrupted reload.
+    """Reload batch by batch, recording progress, so that a stopped run
+    started again with the same ``token`` finishes with exactly the rows of
+    one uninterrupted reload.
+
+    The first line of each key is chosen once, over all lines, and the
+    documents are written to a prepared table partitioned by the batch of
+    the file their line came from (files in arrival order,
+    ``files_per_batch`` to a batch).  Each batch then appends its partition
+    to the staged version; only that partition is read.  The first batch of
+    a restarted run may have been written before it was recorded, so it
+    adds only keys the staged version lacks; every later batch is appended
+    as it is, since keys are unique over the prepared table.
 
     ``stop_after_batches`` stops the run early (as an interruption would);
     returns True when the reload finished and was swapped in."""
@@ -102,26 +112,26 @@ def resumable_reload(
     stage = _empty_stage(coll, token)
     progress = f"{coll.table}__progress_{token}"
     if not spark.catalog.tableExists(progress):
-        spark.createDataFrame([], "file_name string, batch int").write.option(
-            "path", f"{coll.root}/progress-{token}"
-        ).saveAsTable(progress)
-    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    done = spark.table(progress).select("file_name")
-    todo = files.join(done, "file_name", "left_anti")
-    order = todo.orderBy("arrived_at", "file_name").select("file_name").collect()
-    names = [r["file_name"] for r in order]
-    done_batches = spark.table(progress).agg(F.max("batch")).first()[0] or 0
+        spark.createDataFrame([], "batch int").write.option("path", f"{coll.root}/progress-{token}").saveAsTable(progress)
+    prepared = f"{coll.table}__prepared_{token}"
+    if not spark.catalog.tableExists(prepared):
+        _prepare_batches(lines, files_per_batch).write.partitionBy("_batch").option(
+            "path", f"{coll.root}/prepared-{token}-{uuid.uuid4().hex[:8]}"
+        ).saveAsTable(prepared)
+    done = {r["batch"] for r in spark.table(progress).collect()}
+    batches = sorted(r["_batch"] for r in spark.sql(f"SHOW PARTITIONS {prepared}").select(
+        F.regexp_extract("partition", r"_batch=(\d+)", 1).cast("int").alias("_batch")).collect())
     run = 0
-    for start in range(0, len(names), files_per_batch):
+    for batch in batches:
+        if batch in done:
+            continue
         if stop_after_batches is not None and run >= stop_after_batches:
             return False
-        batch = names[start : start + files_per_batch]
-        batch_lines = lines.where(F.col("file_name").isin(batch))
-        docs = loadable_documents(batch_lines)
-        new = docs.join(stage.read().select("id"), "id", "left_anti")
-        append(stage, new)
-        done_batches += 1
-        spark.createDataFrame([(f, done_batches) for f in batch], "file_name string, batch int").write.insertInto(progress)
+        docs = spark.table(prepared).where(F.col("_batch") == batch).drop("_batch")
+        if run == 0 and done:
+            docs = docs.join(stage.read().select("id"), "id", "left_anti")
+        append(stage, docs)
+        spark.createDataFrame([(batch,)], "batch int").write.insertInto(progress)
         run += 1
     if stage.count() == 0:
         raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
@@ -129,6 +139,21 @@ def resumable_reload(
     return True
 
 
+def _prepare_batches(lines: DataFrame, files_per_batch: int) -> DataFrame:
+    """The documents of one full reload, each tagged with ``_batch``: the
+    batch of the file its winning line came from.
+
+    The file-to-batch table has one row per file; joining it to the
+    documents (one per key) is planned by Spark, which broadcasts it only
+    when its measured size allows."""
+    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("_arrived"))
+    position = F.row_number().over(Window.orderBy("_arrived", "file_name")) - 1
+    batch_of_file = files.select("file_name", F.floor(position / files_per_batch).cast("int").alias("_batch"))
+    cols = [f.name for f in document_schema().fields]
+    firsts = first_per_key(documents(lines), "id", line_order(), cols + ["file_name"])
+    return firsts.join(batch_of_file, "file_name").select(*cols, "_batch")
+
+
 def raw_documents(lines: DataFrame) -> DataFrame:
     """``(id, doc)`` per key: the exact text of the first line with that key
     in line order."""
