@@ -206,6 +206,15 @@ def replace(coll: Collection, new_documents: DataFrame, token: str | None = None
     return coll
 
 
+def compact(coll: Collection) -> Collection:
+    """Rewrite the collection as one file per bucket.  Appends add up to one
+    file per bucket each; after many of them a compaction keeps scans and
+    bucket joins cheap.  The stored documents are read bucket by bucket in
+    place, so the rewrite shuffles nothing."""
+    with bucket_layout_kept(coll.spark):
+        return replace(coll, coll.read())
+
+
 def swap_in(coll: Collection, stage: str) -> None:
     """Point the collection at a finished staging table, then forget the
     staging table's catalog entry (its files are the collection's now)."""

@@ -127,6 +127,19 @@ def test_template_expansion_bounds(spark, n):
     assert all(r["dest"] == "D" and r["rtid"] == 4 for r in got)
 
 
+def test_compaction_keeps_documents_in_one_file_per_bucket(spark):
+    from docket.operators.collection import compact
+
+    coll = collection(spark, data=spark.createDataFrame([(str(i), float(i)) for i in range(40)], "id string, bearing double"), label="compact")
+    for start in (100, 200, 300):
+        append(coll, spark.createDataFrame([(str(i), float(i)) for i in range(start, start + 40)], "id string, bearing double"))
+    before = sorted((r["id"], r["bearing"]) for r in coll.read().collect())
+    compact(coll)
+    assert sorted((r["id"], r["bearing"]) for r in coll.read().collect()) == before
+    files = {r["f"] for r in spark.sql(f"SELECT input_file_name() AS f FROM {coll.table}").collect()}
+    assert len(files) <= coll.buckets
+
+
 def test_lookalike_normal_form(spark):
     df = spark.createDataFrame([(" 0146 ",), ("ABC\t",), ("000",), ("a1",)], "id string")
     got = [r["n"] for r in df.select(PR.normal_key(F.col("id")).alias("n")).collect()]
