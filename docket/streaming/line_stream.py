@@ -94,8 +94,12 @@ class FirstArrivalLoad:
         typed = with_typed_fields(parse_lines(batch), document_schema()).drop("json").persist()
         try:
             self.write_quarantine(typed, batch_id)
-            self.insert_documents(typed)
-            self.write_audit(typed, batch_id)
+            decided = self.decide(typed).persist()
+            try:
+                self.insert_documents(decided)
+                self.write_audit(typed, decided, batch_id)
+            finally:
+                decided.unpersist()
         finally:
             typed.unpersist()
 
@@ -105,17 +109,31 @@ class FirstArrivalLoad:
         )
         bad.write.mode("append").parquet(self.quarantine_path)
 
-    def insert_documents(self, typed: DataFrame) -> None:
+    def decide(self, typed: DataFrame) -> DataFrame:
+        """The first line of each key in the batch, with ``_stored_line``: the
+        line that inserted the stored document of that key, if any.  A key
+        is new when nothing is stored; the line inserted it when the stored
+        document came from this very line (a replayed batch).  Deciding
+        again after the insert gives the same answer, so the decision may be
+        recomputed at any time.  This is the micro-batch's only read of the
+        collection."""
         docs = typed.where(F.col("status") == "document")
         firsts = first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS + ["line_id"])
-        new = firsts.join(self.coll.read().select("id"), "id", "left_anti")
-        append(self.coll, new.withColumnRenamed("line_id", "_line_id"))
-
-    def write_audit(self, typed: DataFrame, batch_id: int) -> None:
-        stored = self.coll.read().select(F.col("id").alias("_sid"), "_line_id")
-        joined = typed.select("line_id", "file_name", "id", "status").join(stored, F.col("id") == stored["_sid"], "left")
+        stored = self.coll.read().select(F.col("id").alias("_sid"), F.col("_line_id").alias("_stored_line"))
+        joined = firsts.join(stored, firsts["id"] == stored["_sid"], "left")
+        return joined.select(*firsts.columns, F.col("_sid").isNotNull().alias("_known"), "_stored_line")
+
+    def insert_documents(self, decided: DataFrame) -> None:
+        new = decided.where(~F.col("_known")).select(*DOCUMENT_COLUMNS, F.col("line_id").alias("_line_id"))
+        append(self.coll, new)
+
+    def write_audit(self, typed: DataFrame, decided: DataFrame, batch_id: int) -> None:
+        inserted_by = decided.where(~F.col("_known") | (F.col("_stored_line") == F.col("line_id")))
+        inserting = inserted_by.select(F.col("line_id").alias("_inserting"))
+        lines = typed.select("line_id", "file_name", "status")
+        joined = lines.join(inserting, lines["line_id"] == inserting["_inserting"], "left")
         is_doc = F.col("status") == "document"
-        inserted = is_doc & (F.col("_line_id") == F.col("line_id"))
+        inserted = is_doc & F.col("_inserting").isNotNull()
         audit = joined.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(inserted).alias("n_inserted"),
