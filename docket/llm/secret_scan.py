@@ -143,9 +143,12 @@ def secret_report(docs: DataFrame) -> DataFrame:
         _listed(F.col("s")).alias("spans"), count("random"))
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, text_col: str = "text", mask: str = "[secret]", length_col: str | None = None
+) -> DataFrame:
     """The documents with each secret replaced by ``mask``; other columns unchanged.
 
+    A column ``length_col``, if named, gets the new number of characters.
     Secrets that overlap are replaced together.  A null text stays null, and
     a document without secrets keeps its exact text.
     """
@@ -163,4 +166,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
         return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda acc: F.concat(
             F.concat_ws("", acc["parts"]), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))))
 
-    return docs.withColumn(text_col, F.when(text.isNotNull(), let(secret_spans(text, ratio), masked)))
+    clean = docs.withColumn(text_col, F.when(text.isNotNull(), let(secret_spans(text, ratio), masked)))
+    if length_col is None:
+        return clean
+    return clean.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))

@@ -136,3 +136,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byt
         size += len(text or b"") + 1
     if held:
         yield held
+
+
+def hash_word_ranges(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of word hashes; equal texts have equal hashes."""
+    power, inverse = _powers(_WORD_BASE, len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * power[: len(words)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
