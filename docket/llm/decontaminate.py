@@ -133,7 +133,7 @@ def _search(block: BenchmarkBlock, texts: list[bytes | None]) -> pa.Array:
     new = np.ones(len(text), bool)
     new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(line) != 0) | (np.diff(where) != 1)
     head = np.flatnonzero(new)
-    tail = np.append(head[1:], len(text)) - 1
+    tail = np.append(head, len(text))[1:] - 1
     names = pa.array(block.items, pa.string()).take(pa.array(item[head]))
     spans = pa.StructArray.from_arrays(
         [names, pa.array(where[head] - cut.first[text[head]], pa.int32()),
