@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docket.llm.staging import few_rows
 from docket.llm.text_words import NOT_BLANK, split_words, text_slices
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -205,7 +206,7 @@ def labelled_sample(
     usable = labels.select("doc_id", *label_cols).dropna()
     if where is not None:
         usable = usable.filter(where)
-    few = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).dropDuplicates(["doc_id"])
+    few = few_rows(usable, most, "doc_id").dropDuplicates(["doc_id"])
 
     def each(texts: pa.Array) -> pa.Array:
         found = []

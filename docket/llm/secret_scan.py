@@ -38,10 +38,10 @@ def made_up_random_strings(docs: DataFrame, n: int = 3000) -> DataFrame:
 def labelled_strings(docs: DataFrame, text_col: str = "text", n_docs: int = 1000) -> DataFrame:
     """Samples to learn from: random strings, and the words of ``n_docs`` documents.
 
-    The documents are those with the smallest text hashes, so a rerun takes
-    the same ones.
+    The documents are drawn with a fixed seed.
     """
-    some = docs.select(F.col(text_col).alias("text")).orderBy(F.xxhash64("text")).limit(n_docs)
+    share = min(1.0, 1.3 * n_docs / max(1, docs.count()))
+    some = docs.select(F.col(text_col).alias("text")).sample(share, seed=7).limit(n_docs)
     plain = some.select(F.explode(words(F.col("text"))).alias("text"), F.lit(False).alias("is_random"))
     return made_up_random_strings(docs).union(plain)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.components import connected_components
-from docket.session import checkpoint_root
+from docket.llm.staging import written
 
 BITS = 64
 _SEED = 42
@@ -118,15 +118,14 @@ def near_duplicate_groups(
     but never names the group; a group without any id has a null name.  Only
     the id and text columns are read, so other columns can't clash.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, id_col, text_col, shingle).checkpoint()
+    prints = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     parts = connected_components(link_fingerprints(prints, radius))
     named = first.join(parts, first["fingerprint"] == parts["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
     names = named.groupBy("part").agg(F.min("first_id").alias("component"))
-    return prints.join(named.join(names, "part").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component")
+    groups = written(named.join(names, "part").select("fingerprint", "component"), "groups")
+    return prints.join(groups, "fingerprint").select("id", "fingerprint", "component")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docket.session import new_workspace
 
@@ -17,3 +18,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def few_rows(df: DataFrame, most: int, *keys: str) -> DataFrame:
+    """At most ``most`` rows, those with the smallest hashes of ``keys``.
+
+    A rerun takes the same rows if ``keys`` tell them apart.  Tasks first drop
+    what is surely too much, so that little is left to sort in one place.
+    """
+    n, order = df.count(), F.xxhash64(*keys)
+    if n > most:
+        df = df.filter(F.pmod(order, F.lit(1 << 40)) < int((1 << 40) * min(1.0, 1.3 * most / n)))
+    return df.orderBy(F.pmod(order, F.lit(1 << 40)), *keys).limit(most)

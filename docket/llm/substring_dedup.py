@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docket.llm.staging import written
 from docket.llm.text_words import NOT_BLANK, hash_windows, hash_word_ranges, split_words, text_slices
-from docket.session import checkpoint_root
 
 #: Words of an anchor.
 ANCHOR = 12
@@ -105,17 +105,18 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """
     index = _index(docs, window)
     blocks = index.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("n > 1")
-    met = index.join(blocks, "anchor").select(
-        "anchor", "phrase", "key", "first", "size", (F.col("low") == F.col("high")).alias("same")).checkpoint()
+        F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("n > 1").select(
+        "anchor", (F.col("low") == F.col("high")).alias("same"))
+    met = written(index.join(written(blocks, "blocks"), "anchor"), "phrases")
     mixed = met.filter("not same")
-    kinds = mixed.groupBy("anchor", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "size")).alias("at"))
+    kinds = written(mixed.groupBy("anchor", "phrase").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "first", "size")).alias("at")), "kinds")
     copied = mixed.join(kinds.filter("n > 1").select("anchor", "phrase"), ["anchor", "phrase"], "left_semi")
 
     asked = kinds.groupBy(F.col("at.key").alias("key")).agg(
         F.collect_list(F.struct("anchor", "at.first", "at.size", "n")).alias("phrases"))
-    edges = _windows(docs.join(asked, "key").select("key", "text", "phrases"), window).checkpoint()
-    shared = edges.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    edges = written(_windows(docs.join(asked, "key").select("key", "text", "phrases"), window), "edges")
+    shared = written(edges.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "shared")
     found = edges.filter("once").join(shared, ["anchor", "hash"], "left_semi")
     return met.filter("same").select("key", "first", "size").union(copied.select("key", "first", "size")).union(
         found.select("key", "first", F.lit(1).alias("size")))
@@ -165,7 +166,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     read.  Words, phrases and documents are told apart by 64-bit hashes;
     windows by two of them.
     """
-    checkpoint_root(docs.sparkSession)
     keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     runs = repeated_windows(keyed.select("key", "text"), window).groupBy("key").agg(
         F.collect_set(F.struct("first", "size")).alias("runs"))
