@@ -29,8 +29,9 @@ from docket.session import checkpoint_root
 
 #: Longest piece in bytes, and longest part of a word that is cut in all ways.
 MOST_PIECE, MOST_PART = 16, 128
-#: Words sent to all tasks with their counts; rarer ones are joined.
-FREQUENT_WORDS = 300_000
+#: Words that make up at least one in so many tokens go to all tasks with their
+#: counts, so there are no more of them than this; rarer ones are joined.
+FREQUENT_WORDS = 2_000_000
 COUNT_SLICE = 16 << 20
 _FILTER_BITS = 20
 
@@ -215,7 +216,7 @@ def score_texts(
     n_words, n_distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     pieces = fit_pieces(counts, read_pieces(file), passes) if n_words else read_pieces(file)
     tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    top = counts.select("hash", "n").orderBy(F.desc("n"), "hash").limit(frequent).toArrow().sort_by("hash")
+    top = counts.select("hash", "n").filter(F.col("n") * frequent >= n_words).toArrow().sort_by("hash")
     top_hash, top_n = top["hash"].to_numpy(), top["n"].to_numpy()
     whole = math.log10(tokens + distinct + 1)
     # As many tokens are spelled in pieces as there are words seen just once.
