@@ -47,6 +47,20 @@ def parse_once(df: DataFrame, text: str, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
 
 
+def parse_one_value(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Like :func:`parse_once`, but NULL unless the text is one JSON value and
+    nothing else.
+
+    The parser stops after the first complete value.  So the text is parsed as
+    the first element of an array whose second is a hash of the text: whatever
+    else stands in the text takes the place of the hash or breaks the array."""
+    mark = F.xxhash64(text)
+    parsed = parse(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    both = df.select("*", F.explode(F.array(parsed)).alias("__both"))
+    whole = F.try_variant_get("__both", "$[1]", "bigint").eqNullSafe(mark)
+    return both.withColumn(name, F.when(whole, F.variant_get("__both", "$[0]", "variant"))).drop("__both")
+
+
 def add_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns`` to ``df``, each computed exactly once per row behind a
     one-element generator (see :func:`parse_once`)."""
@@ -55,13 +69,8 @@ def add_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def is_object_text(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object.
-
-    The variant parser stops after the first complete value, so the text must
-    also end with the closing brace once JSON white space is trimmed.
-    """
-    trimmed = F.trim(text, F.lit(_JSON_SPACE))
-    return parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    """True when a text that is one JSON value (:func:`parse_one_value`) is an object."""
+    return parsed.isNotNull() & F.trim(text, F.lit(_JSON_SPACE)).startswith("{")
 
 
 def field(parsed: Column, name: str) -> Column:
@@ -167,3 +176,12 @@ def convert_with_kind(value: Column, value_kind: Column, dtype: T.DataType) -> C
     if isinstance(dtype, T.StringType):
         return as_string(value, value_kind)
     return convert(value, dtype)
+
+
+#: Epoch milliseconds of the years 1 to 9999.
+_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def millis_to_time(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(*_TIME_RANGE), ms))

@@ -117,14 +117,21 @@ def create_collection(
 
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, cast to their types;
-    columns ``df`` lacks are NULL."""
-    have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    columns ``df`` lacks are NULL.  A value that its new type can't hold
+    exactly (1.9 as BIGINT) fails the job."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+
+    def fitted(f: T.StructField) -> F.Column:
+        if f.name not in have:
+            return F.lit(None).cast(f.dataType)
+        value, old = F.col(f"`{f.name}`"), have[f.name]
+        new = value.cast(f.dataType)
+        if not (isinstance(old, T.FractionalType) and isinstance(f.dataType, T.IntegralType)):
+            return new
+        refused = F.raise_error(F.concat(F.lit(f"column {f.name} can't hold "), value.cast("string")))
+        return F.when(new.cast(old).eqNullSafe(value), new).otherwise(refused.cast(f.dataType))
+
+    return df.select(*[fitted(f).alias(f.name) for f in schema.fields])
 
 
 def add_missing_columns(coll: Collection, schema: T.StructType) -> None:

@@ -34,6 +34,10 @@ from docket.operators.collection import Collection, append, stage_parts, swap_in
 from docket.schema import TIE_FIELDS
 
 
+#: Columns that labelling adds; all others are the document's own.
+HELPERS = ("__rows", "__stored", "__winner")
+
+
 def earliest_report() -> Column:
     """Order that makes the earliest report of a plane sort first: smallest
     ``ts`` (nulls last), then the tie fields, nulls first."""
@@ -49,30 +53,30 @@ def latest_report() -> Column:
 def label_incoming(stored_keys: DataFrame, incoming: DataFrame, first: Column, key: str = "id") -> DataFrame:
     """One row per distinct incoming row, with
 
-    * ``_n``       how many incoming rows are identical to it,
-    * ``_stored``  its key is already stored,
-    * ``_winner``  it is the first row (by ``first``) of a new key.
+    * ``__rows``       how many incoming rows are identical to it,
+    * ``__stored``  its key is already stored,
+    * ``__winner``  it is the first row (by ``first``) of a new key.
     """
     cols = incoming.columns
-    distinct = incoming.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = incoming.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
     keys = stored_keys.select(F.col(key).alias("_sk"))
     flagged = distinct.join(keys, distinct[key] == keys["_sk"], "left").select(
-        *cols, "_n", F.col("_sk").isNotNull().alias("_stored")
+        *cols, "__rows", F.col("_sk").isNotNull().alias("__stored")
     )
-    new = flagged.where(F.col(key).isNotNull() & ~F.col("_stored"))
+    new = flagged.where(F.col(key).isNotNull() & ~F.col("__stored"))
     payload = F.struct(*[F.col(c) for c in cols])
     winners = new.groupBy(key).agg(F.min_by(payload, first).alias("_w"))
-    winners = winners.select(*[F.col("_w")[c].alias(f"_w_{c}") for c in cols]).withColumn("_winner", F.lit(True))
+    winners = winners.select(*[F.col("_w")[c].alias(f"_w_{c}") for c in cols]).withColumn("__winner", F.lit(True))
     cond = [flagged[c].eqNullSafe(winners[f"_w_{c}"]) for c in cols]
     labelled = flagged.join(winners, cond, "left")
-    return labelled.select(*cols, "_n", "_stored", F.coalesce(F.col("_winner"), F.lit(False)).alias("_winner"))
+    return labelled.select(*cols, "__rows", "__stored", F.coalesce(F.col("__winner"), F.lit(False)).alias("__winner"))
 
 
 def _outcome(key: str) -> Column:
     return (
         F.when(F.col(key).isNull(), "missing_id")
-        .when(F.col("_stored"), "conflict")
-        .when(F.col("_winner"), "inserted")
+        .when(F.col("__stored"), "conflict")
+        .when(F.col("__winner"), "inserted")
         .otherwise("duplicate")
     )
 
@@ -80,8 +84,8 @@ def _outcome(key: str) -> Column:
 def outcomes(labelled: DataFrame, key: str = "id") -> DataFrame:
     """Each incoming row (repeats included) with its tolerant-insert outcome.
     Exactly one row per new key is ``inserted``."""
-    cols = [c for c in labelled.columns if not c.startswith("_")]
-    expanded = labelled.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    cols = [c for c in labelled.columns if c not in HELPERS]
+    expanded = labelled.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("__rows").cast("int"))))
     outcome = F.when((_outcome(key) == "inserted") & (F.col("_i") > 1), "duplicate").otherwise(_outcome(key))
     return expanded.select(*cols, outcome.alias("outcome"))
 
@@ -100,7 +104,7 @@ class InsertCounts:
 def insert_counts(labelled: DataFrame, key: str = "id") -> InsertCounts:
     """Count the incoming rows by what an insert-if-absent load does with them."""
     o = _outcome(key)
-    n = F.col("_n")
+    n = F.col("__rows")
     row = labelled.agg(
         F.sum(n).alias("incoming"),
         F.sum(F.when(o == "inserted", 1).otherwise(0)).alias("added"),
@@ -114,8 +118,8 @@ def insert_counts(labelled: DataFrame, key: str = "id") -> InsertCounts:
 
 def new_documents(labelled: DataFrame) -> DataFrame:
     """The rows an insert-if-absent load appends: the first row of each new key."""
-    cols = [c for c in labelled.columns if not c.startswith("_")]
-    return labelled.where(F.col("_winner")).select(*cols)
+    cols = [c for c in labelled.columns if c not in HELPERS]
+    return labelled.where(F.col("__winner")).select(*cols)
 
 
 def insert_if_absent(coll: Collection, incoming: DataFrame, first: Column, key: str = "id") -> InsertCounts:
@@ -163,11 +167,11 @@ def key_violations(labelled: DataFrame, key: str = "id") -> DataFrame:
     NULL key), ``conflict`` (per stored key) and ``duplicate`` (per new key
     found on more than one incoming row)."""
     per_key = labelled.groupBy(key).agg(
-        F.sum("_n").alias("n_rows"), F.max(F.col("_stored").cast("int")).alias("_stored")
+        F.sum("__rows").alias("n_rows"), F.max(F.col("__stored").cast("int")).alias("__stored")
     )
     reason = (
         F.when(F.col(key).isNull(), "missing_id")
-        .when(F.col("_stored") == 1, "conflict")
+        .when(F.col("__stored") == 1, "conflict")
         .when(F.col("n_rows") > 1, "duplicate")
     )
     return per_key.select(reason.alias("reason"), F.col(key).alias("id"), F.col("n_rows").cast("bigint")).where(

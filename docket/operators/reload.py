@@ -36,6 +36,7 @@ from docket.operators.collection import (
     create_collection,
     swap_in,
 )
+from docket.operators.keyed_writes import append_new_keys
 from docket.schema import document_schema, widened
 from docket.sources.lines import documents, first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
 
@@ -54,14 +55,28 @@ class ReloadCounts:
 
 
 def _empty_stage(coll: Collection, token: str) -> Collection:
+    """The staged version of load ``token``: as an earlier run left it, or new
+    and empty, with the collection's columns and those of a document."""
     name = f"{coll.table}__stage_{token}"
     if coll.spark.catalog.tableExists(name):
         return Collection(coll.spark, name, coll.root, coll.buckets)
+    own = coll.schema()
+    added = [f for f in widened(document_schema()).fields if f.name not in own.fieldNames()]
     return create_collection(
-        coll.spark, name, f"{coll.root}/v-{token}-{uuid.uuid4().hex[:8]}", coll.schema(), None, coll.buckets
+        coll.spark, name, f"{coll.root}/v-{token}-{uuid.uuid4().hex[:8]}", T.StructType([*own.fields, *added]), None, coll.buckets
     )
 
 
+def _finish(coll: Collection, stage: Collection) -> None:
+    """Swap a complete staged version in; without documents drop it and fail.
+    The collection's columns change only now."""
+    if stage.count() == 0:
+        coll.spark.sql(f"DROP TABLE {stage.table}")
+        raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
+    add_missing_columns(coll, stage.schema())
+    swap_in(coll, stage.table)
+
+
 def reload(coll: Collection, lines: DataFrame, token: str | None = None, preview: int = 5) -> ReloadCounts:
     """Replace the collection with the first document of each key in
     ``lines``.
@@ -70,17 +85,15 @@ def reload(coll: Collection, lines: DataFrame, token: str | None = None, preview
     is touched: with no loadable document :class:`NoDocumentError` is raised
     and the target is left as it was.  The counts before (the fresh, empty version) and after
     the load are printed, with a preview of ``preview`` documents."""
-    add_missing_columns(coll, document_schema())
     stage = _empty_stage(coll, token or uuid.uuid4().hex)
     before = stage.count()
     print(f"count before: {before}")
-    append(stage, loadable_documents(lines))
+    # A run stopped after this write may have stored some or all documents.
+    append_new_keys(stage, loadable_documents(lines))
     after = stage.count()
     print(f"count after: {after}")
-    if after == 0:
-        raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
     stage.read().orderBy("id").limit(preview).show(truncate=False)
-    swap_in(coll, stage.table)
+    _finish(coll, stage)
     lines_read = count_documents(lines)
     return ReloadCounts(before, after, lines_read)
 
@@ -101,16 +114,17 @@ def resumable_reload(
     the file their line came from (files in arrival order,
     ``files_per_batch`` to a batch).  Each batch then appends its partition
     to the staged version; only that partition is read.  The first batch of
-    a restarted run may have been written before it was recorded, so it
+    each run may have been written before it was recorded, so it
     adds only keys the staged version lacks; every later batch is appended
     as it is, since keys are unique over the prepared table.
 
     ``stop_after_batches`` stops the run early (as an interruption would);
     returns True when the reload finished and was swapped in."""
     spark = coll.spark
-    add_missing_columns(coll, document_schema())
-    stage = _empty_stage(coll, token)
     progress = f"{coll.table}__progress_{token}"
+    if spark.catalog.tableExists(progress) and not spark.catalog.tableExists(f"{coll.table}__stage_{token}"):
+        return True  # this load was swapped in before
+    stage = _empty_stage(coll, token)
     if not spark.catalog.tableExists(progress):
         spark.createDataFrame([], "batch int").write.option("path", f"{coll.root}/progress-{token}").saveAsTable(progress)
     prepared = f"{coll.table}__prepared_{token}"
@@ -128,14 +142,12 @@ def resumable_reload(
         if stop_after_batches is not None and run >= stop_after_batches:
             return False
         docs = spark.table(prepared).where(F.col("_batch") == batch).drop("_batch")
-        if run == 0 and done:
+        if run == 0:
             docs = docs.join(stage.read().select("id"), "id", "left_anti")
         append(stage, docs)
         spark.createDataFrame([(batch,)], "batch int").write.insertInto(progress)
         run += 1
-    if stage.count() == 0:
-        raise NoDocumentError("the reload input has no document: every line is blank, unparsable or keyless")
-    swap_in(coll, stage.table)
+    _finish(coll, stage)
     return True
 
 

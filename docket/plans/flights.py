@@ -201,11 +201,21 @@ def delay_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def train_delay_model(train: DataFrame, reg: float = 100.0):
+#: Strengths of the delay model's shrinkage to choose from.
+SHRINKAGES = (0.01, 1.0, 100.0)
+
+
+def train_delay_model(train: DataFrame, reg: float | None = None):
     """Fit a ridge regression of delay on one-hot origin and destination,
     distance, day of week and day of month; returns the fitted pipeline.
-    Delays are heavy-tailed and weakly tied to these inputs, so the default
-    shrinkage is strong.  Training runs as distributed Spark ML jobs."""
+    Without ``reg`` the shrinkage is the one of ``SHRINKAGES`` with the least
+    error on a fifth of the records, kept out of that trial.  Training runs as
+    distributed Spark ML jobs."""
+    if reg is None:
+        tried, kept = train.randomSplit([0.8, 0.2], seed=7)
+        miss = F.sqrt(F.avg(F.pow(F.col("delay") - F.col("prediction"), 2)))
+        errors = {r: train_delay_model(tried, r).transform(kept).agg(miss).first()[0] for r in SHRINKAGES}
+        reg = min(errors, key=lambda r: (errors[r] is None, errors[r]))
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docket.functions.json_values import millis_to_time
 from docket.operators import keyed_writes as W
 from docket.operators.collection import create_collection
 from docket.schema import COLLECTION_ORDER, DECLARED_FIELDS, TIE_FIELDS, VALUE_FIELDS, declared_schema
@@ -168,7 +169,7 @@ def epoch_millis(ts: Column) -> Column:
 def normalize_report_time(spark: SparkSession, folder: str) -> DataFrame:
     """Report times as epoch milliseconds and as UTC timestamps."""
     ms = epoch_millis(F.col("ts"))
-    return plane_updates(spark, folder).select("id", "ts", ms.alias("ts_ms"), F.timestamp_millis(ms).alias("report_time"))
+    return plane_updates(spark, folder).select("id", "ts", ms.alias("ts_ms"), millis_to_time(ms).alias("report_time"))
 
 
 # Physical bounds of plane report fields, inclusive; None is unbounded.

@@ -33,7 +33,7 @@ def line_order() -> Column:
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Add ``json`` (the parsed object, NULL unless the text is one JSON object),
     ``id`` (the document key or NULL) and ``status`` to each line."""
-    parsed = J.parse_once(lines, text, "json")
+    parsed = J.parse_one_value(lines, text, "json")
     parsed = parsed.withColumn(
         "json", F.when(J.is_object_text(F.col(text), F.col("json")), F.col("json"))
     )

@@ -157,8 +157,9 @@ class FirstArrivalLoad:
     def audit(self) -> DataFrame:
         spark = self.coll.spark
         a = spark.read.parquet(self.audit_path)
-        cols = ["file_name", "n_lines", "n_inserted", "n_existing", "n_rejected"]
-        return a.select(*cols).dropDuplicates(["file_name"])
+        # A file's lines may span micro-batches; a replayed one counts once.
+        counts = ["n_lines", "n_inserted", "n_existing", "n_rejected"]
+        return a.dropDuplicates(["batch_id", "file_name"]).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 class NewestReportUpsert:
@@ -239,16 +240,19 @@ def on_time_reports(lines: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     dest = J.as_string(J.field(F.col("json"), "dest"))
     rows = J.add_once(parsed.select("arrived_at", "json"), {"ts": ts, "dest": dest})
     rows = rows.where(F.col("ts").isNotNull() & (F.col("ts") >= F.unix_millis("arrived_at") - late_ms))
-    return rows.select(F.timestamp_millis("ts").alias("event_time"), "dest")
+    return rows.select(J.millis_to_time(F.col("ts")).alias("event_time"), "dest")
 
 
 class WindowCounts:
     """Continuous traffic count: reports per destination in tumbling
-    event-time windows.  Late lines are dropped; a watermark of the lateness
-    limit bounds the window state: a window's state is dropped once no
-    on-time line can reach it any more.  Each micro-batch writes the updated
-    counts of the windows it touched, tagged with the batch id; the result
-    holds each window's latest count."""
+    event-time windows.
+
+    Only a line's own arrival decides whether it is late, so one report dated
+    far ahead shuts out no other.  Each micro-batch counts its on-time lines
+    and appends one row per window and destination, tagged with the batch id;
+    no state is kept between batches.  The result adds up the rows once per
+    batch id, so a replayed batch is not counted twice.  A window is final once
+    its end lies more than ``late_ms`` before the newest arrival."""
 
     def __init__(self, spark: SparkSession, output_path: str, window: str = "10 minutes", late_ms: int = LATE_MS):
         self.spark = spark
@@ -256,31 +260,15 @@ class WindowCounts:
         self.window = window
         self.late_ms = late_ms
 
-    def counts(self, stream: DataFrame) -> DataFrame:
-        reports = on_time_reports(stream, self.late_ms)
-        return (
-            reports.withWatermark("event_time", f"{self.late_ms // 1000} seconds")
-            .groupBy(F.window("event_time", self.window).alias("w"), "dest")
-            .agg(F.count(F.lit(1)).alias("n_reports"))
-            .select(F.col("w.start").alias("window_start"), "dest", "n_reports")
-        )
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.output_path)
+        counts = on_time_reports(batch, self.late_ms).groupBy(F.window("event_time", self.window).alias("w"), "dest").agg(
+            F.count(F.lit(1)).alias("n_reports"))
+        counts.select(F.col("w.start").alias("window_start"), "dest", "n_reports", F.lit(batch_id).alias("batch_id")).write.mode(
+            "append").parquet(self.output_path)
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        query = (
-            self.counts(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.process_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        return query
+        return _run(stream, self.process_batch, checkpoint)
 
     def result(self) -> DataFrame:
-        out = self.spark.read.parquet(self.output_path)
-        latest = out.groupBy("window_start", "dest").agg(F.max_by("n_reports", "batch_id").alias("n_reports"))
-        return latest.where(F.col("n_reports") > 0)
+        out = self.spark.read.parquet(self.output_path).dropDuplicates(["batch_id", "window_start", "dest"])
+        return out.groupBy("window_start", "dest").agg(F.sum("n_reports").alias("n_reports"))
