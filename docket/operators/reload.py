@@ -37,7 +37,7 @@ from docket.operators.collection import (
     swap_in,
 )
 from docket.operators.keyed_writes import append_new_keys
-from docket.schema import document_schema, widened
+from docket.schema import declared_schema, document_schema, widened
 from docket.sources.lines import documents, first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
 
 
@@ -193,3 +193,13 @@ def raw_read_schema(inferred: T.StructType, declared: T.StructType | None = None
     types = {**{f.name: f.dataType for f in inferred.fields}, **known}
     present = {f.name for f in inferred.fields} | {"id"}
     return T.StructType([T.StructField(n, types[n]) for n in names if n in present or n in known])
+
+
+def sampled_read_schema(inferred: T.StructType) -> T.StructType:
+    """Schema to read a raw collection with when only a sample was inferred: the
+    declared fields, whatever the sample shows, and the further fields it holds.
+    Fields of known type take that type, as the sample may show only some kinds."""
+    declared = widened(declared_schema())
+    known = {f.name: f.dataType for f in document_schema().fields}
+    further = [f for f in inferred.fields if f.name not in declared.fieldNames()]
+    return T.StructType([*declared.fields, *[T.StructField(f.name, known.get(f.name, f.dataType)) for f in further]])

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import keyed_writes as W
+from docket.operators.caller_queries import count_queries
 from docket.operators.collection import Collection, create_collection
+from docket.operators.partial_update import update_fields
+from docket.operators.retention import archive_documents
+from docket.plans.plane_reports import epoch_millis
 from docket.schema import COLLECTION_ORDER, VALUE_FIELDS, declared_schema, widened
 from docket.session import new_database
 from docket.sources.tables import plane_docs, plane_updates
@@ -142,3 +146,43 @@ def stored_documents_of_incoming(spark: SparkSession, folder: str) -> DataFrame:
     coll, _ = stored_planes(spark, folder, "key_list_lookup")
     keys = plane_updates(spark, folder).where(F.col("id").isNotNull()).select("id")
     return _collection_columns(coll.read().join(keys, "id", "left_semi"))
+
+
+def partial_update_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge incoming plane reports into the stored documents field by field: each
+    field keeps its newest known value."""
+    coll, _ = stored_planes(spark, folder, "partial_update")
+    update_fields(coll, plane_updates(spark, folder))
+    return _collection_columns(coll.read())
+
+
+def archive_old_documents(spark: SparkSession, folder: str, cutoff_ms: int = 1_778_112_000_000) -> DataFrame:
+    """Move documents reported before the cutoff (7 May 2026) into an archive; every
+    document with the place where it is now."""
+    coll, work = stored_planes(spark, folder, "retention")
+    archive = create_collection(spark, f"{coll.table}_archive", f"{work}/archive", declared_schema(), None, coll.buckets)
+    archive_documents(coll, archive, epoch_millis(F.col("ts")) < cutoff_ms)
+    places = [c.read().withColumn("place", F.lit(place)) for c, place in ((coll, "collection"), (archive, "archive"))]
+    both = places[0].unionByName(places[1])
+    return both.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared_schema().fields], "place")
+
+
+#: Sample queries of a caller: name, what to read from the collection, what to ask of it.
+CALLER_QUERIES = [
+    ("boarding", "SELECT * FROM c WHERE c.secsToDep >= 0", "SELECT c.id, c.orig FROM c WHERE c.secsToDep < 600"),
+    ("hubs", "SELECT c.dest FROM c WHERE c.secsToDep = -1", "SELECT c.dest FROM c GROUP BY c.dest HAVING COUNT(*) > 9"),
+    ("dropped", "SELECT c.id FROM c", "SELECT c.dest FROM c"),
+    ("flights", "SELECT * FROM c", "SELECT c.date, c.delay FROM c WHERE c.destination = 'SFO'"),
+]
+
+
+def caller_query_counts(
+    spark: SparkSession, folder: str, queries: list[tuple[str, str, str]] = CALLER_QUERIES
+) -> DataFrame:
+    """How many rows each of the caller's queries returns; why one can't run is printed."""
+    coll, _ = stored_planes(spark, folder, "caller_queries")
+    counts = count_queries(coll, queries)
+    for count in counts:
+        if count.error is not None:
+            print(f"query {count.name} can't run: {count.error}")
+    return spark.createDataFrame([(c.name, c.error is None, c.n_rows) for c in counts], "name string, ok boolean, n_rows bigint")

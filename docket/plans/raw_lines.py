@@ -10,7 +10,7 @@ from docket.functions import json_values as J
 from docket.operators import keyed_writes as W
 from docket.operators import line_checks as C
 from docket.operators import reload as R
-from docket.operators.collection import add_missing_columns, create_collection, suggested_buckets
+from docket.operators.collection import add_missing_columns, conform_to, create_collection, suggested_buckets
 from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
 from docket.session import new_database
@@ -170,6 +170,16 @@ def raw_collection_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     return R.read_raw(raw.read(), schema).select(*[c for c in DOCUMENT_COLUMNS])
 
 
+def sampled_collection_read(spark: SparkSession, folder: str, ratio: float = 0.1, seed: int = 7) -> DataFrame:
+    """Read the raw collection back as typed rows, its fields found from a random
+    share of the documents.  A rare field that the share lacks reads as null."""
+    raw = _raw_collection(spark, folder, "raw_sampled").read()
+    sample = raw if ratio >= 1 else raw.sample(fraction=ratio, seed=seed)
+    inferred = C.inferred_struct(sample.select(F.col("doc").alias("value")))
+    rows = R.read_raw(raw, R.sampled_read_schema(inferred))
+    return conform_to(rows, document_schema()).select(*DOCUMENT_COLUMNS)
+
+
 def reload_collection_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Full reload: the stored plane collection replaced by the documents of
     the JSON Lines files, one per key."""
