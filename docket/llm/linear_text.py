@@ -1,7 +1,7 @@
 """Linear classifiers on n-gram indicators, for models fitted on a bounded sample.
 
-Features are hashed byte n-grams (present or absent) and, if wanted, short
-patterns of "same word again".  Weights come from a linear support vector
+Features are hashed byte n-grams or whole words (present or absent) and, if
+wanted, short patterns of "same word again".  Weights come from a linear support vector
 machine fitted by dual coordinate descent, and a logistic curve fitted on
 out-of-fold margins turns margins into probabilities.
 """
@@ -16,19 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.staging import few_rows
-from docket.llm.text_words import NOT_BLANK, split_words, text_slices
+from docket.llm.text_words import NOT_BLANK, byte_table, split_words, text_slices
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PATTERN = 4
+#: ASCII letters and digits, and all non-ASCII characters.
+WORD_BYTES = byte_table((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
 @dataclass(frozen=True)
 class Grams:
     """Which n-grams of a text are its features.
 
-    ``length`` bytes each, hashed to ``2 ** bits`` numbers; ``lower`` ignores
-    the case of A-Z; ``repeats`` adds a feature for each pattern of repeated
-    and new words among a few words in a row.
+    ``length`` bytes each, or whole words if ``length`` is 0, hashed to
+    ``2 ** bits`` numbers; ``lower`` ignores the case of A-Z; ``repeats`` adds
+    a feature for each pattern of repeated and new words among a few in a row.
     """
 
     length: int = 3
@@ -63,10 +65,8 @@ class Rows:
         return (total[self.first[1:]] - total[self.first[:-1]]) / np.sqrt(np.maximum(size, 1))
 
 
-def text_features(texts: list[bytes | None], grams: Grams) -> Rows:
-    """The distinct features of each text.  A text without any has an empty row."""
-    if grams.lower:
-        texts = [t and t.lower() for t in texts]
+def _byte_grams(texts: list[bytes | None], grams: Grams) -> np.ndarray:
+    """Text number and hashed n-gram, in one number, at every place of every text."""
     size = np.array([len(t or b"") for t in texts], np.int64)
     data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
     n = max(0, len(data) - grams.length + 1)
@@ -76,8 +76,22 @@ def text_features(texts: list[bytes | None], grams: Grams) -> Rows:
     text = np.repeat(np.arange(len(texts)), size)
     whole = text[:n] == text[grams.length - 1 :] if n else np.zeros(0, bool)
     hashed = ((value * _SPREAD) >> np.uint64(64 - grams.bits)).astype(np.int64)
+    return ((text[:n] << (grams.bits + 1)) | hashed)[whole]
+
+
+def _whole_words(texts: list[bytes | None], grams: Grams) -> np.ndarray:
+    """Text number and hashed word, in one number, for every word of every text."""
+    cut = split_words(texts, WORD_BYTES)
+    hashed = (cut.hashes() >> np.uint64(64 - grams.bits)).astype(np.int64)
+    return (cut.text_of_word() << (grams.bits + 1)) | hashed
+
+
+def text_features(texts: list[bytes | None], grams: Grams) -> Rows:
+    """The distinct features of each text.  A text without any has an empty row."""
+    if grams.lower:
+        texts = [t and t.lower() for t in texts]
     width = grams.bits + 1
-    keys = [((text[:n] << width) | hashed)[whole]]
+    keys = [_whole_words(texts, grams) if grams.length == 0 else _byte_grams(texts, grams)]
     if grams.repeats:
         cut = split_words(texts, NOT_BLANK)
         words, of = cut.hashes(), cut.text_of_word()

@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain.
 
 Labelled categories are predicted one after the other.  Each category has a
-linear model whose inputs are the text's n-grams and the probabilities of the
+linear model whose inputs are the text's words and the probabilities of the
 categories before it.  In training those probabilities come from models that
 did not see the text, so that later models don't trust them too much.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from docket.llm.linear_text import Grams, LinearModel, Rows, fit, labelled_sample, text_features
 from docket.llm.text_words import text_slices
 
-#: Five bytes with blanks hold most short words whole and the stems of long ones.
-TOXIC_GRAMS = Grams(length=5, bits=20, lower=True)
+#: Whole words: insults are words of their own, and harmless words share their parts.
+TOXIC_GRAMS = Grams(length=0, bits=20, lower=True)
 
 
 def fit_chain(rows: Rows, marks: np.ndarray, size: int) -> list[LinearModel]:
@@ -47,7 +47,7 @@ def fit_toxicity(
 
     At most ``most`` labelled documents are used.  Returns a function from a
     text column to an array with each category's probability.  Null and empty
-    texts are scored as texts without n-grams; a category without enough
+    texts are scored as texts without words; a category without enough
     labels of both kinds gets its share of label 1 everywhere.
     """
     rows, marks = labelled_sample(docs, labels, categories, TOXIC_GRAMS, most, where)
