@@ -1,28 +1,29 @@
 """Handing documents to outside systems: batched delivery and JSON Lines files.
 
 Batched delivery hands each partition's documents to a caller-supplied sink
-in batches of at most ``batch_size`` documents, from Arrow record batches
-inside the tasks.  Delivery is at least once: a retried task hands its
+in batches of at most ``batch_size`` documents, as Arrow tables inside the
+tasks, so every value arrives as it is stored.  Delivery is at least once: a retried task hands its
 batches again, so a sink must be idempotent by key.  No empty batch is ever
 sent.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks get this module's code by value, so executors need only pandas, not
+# Tasks get this module's code by value, so executors need only PyArrow, not
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BatchSink = Callable[[pd.DataFrame], None]
+BatchSink = Callable[[pa.Table], None]
 
 
 def deliver_batches(df: DataFrame, sink: BatchSink, batch_size: int = 100) -> int:
@@ -32,27 +33,25 @@ def deliver_batches(df: DataFrame, sink: BatchSink, batch_size: int = 100) -> in
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[pd.DataFrame] = []
-        held = 0
-        delivered = 0
-        for frame in frames:
-            start = 0
-            while start < len(frame):
-                take = min(batch_size - held, len(frame) - start)
-                pending.append(frame.iloc[start : start + take])
-                held += take
-                start += take
+    def run(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.RecordBatch] = []
+        held = delivered = 0
+        for rows in incoming:
+            while rows.num_rows:
+                taken = rows.slice(0, batch_size - held)
+                rows = rows.slice(taken.num_rows)
+                pending.append(taken)
+                held += taken.num_rows
                 if held == batch_size:
-                    sink(pd.concat(pending, ignore_index=True))
+                    sink(pa.Table.from_batches(pending))
                     delivered += held
                     pending, held = [], 0
         if held:
-            sink(pd.concat(pending, ignore_index=True))
+            sink(pa.Table.from_batches(pending))
             delivered += held
-        yield pd.DataFrame({"delivered": [delivered]})
+        yield pa.RecordBatch.from_pydict({"delivered": pa.array([delivered], pa.int64())})
 
-    counts = df.mapInPandas(run, schema="delivered long")
+    counts = df.mapInArrow(run, schema="delivered long")
     total = counts.groupBy().sum("delivered").first()[0]
     return int(total or 0)
 
@@ -69,12 +68,12 @@ class FolderSink:
             folder = "file://" + os.path.abspath(folder)
         self.folder = folder
 
-    def __call__(self, batch: pd.DataFrame) -> None:
+    def __call__(self, batch: pa.Table) -> None:
         from pyarrow import fs
 
         filesystem, base = fs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(base, recursive=True)
-        text = batch.to_json(orient="records", lines=True, force_ascii=False)
+        text = "".join(json.dumps(row, ensure_ascii=False, default=str) + "\n" for row in batch.to_pylist())
         with filesystem.open_output_stream(f"{base}/batch-{uuid.uuid4().hex}.jsonl") as out:
             out.write(text.encode("utf-8"))
 

@@ -38,9 +38,9 @@ def clean_code(col: Column) -> Column:
 def distinct_records(flights: DataFrame) -> DataFrame:
     """Each flight record once: re-deliveries share an ``id`` and are copies.
 
-    A hash aggregate on ``id`` with map-side combining, so a record delivered
-    very often is reduced before the shuffle."""
-    return flights.dropDuplicates(["id"])
+    A hash aggregate with map-side combining, so a record delivered very often
+    is reduced before the shuffle."""
+    return flights.select("id", *FLIGHT_FIELDS).distinct()
 
 
 def cleaned_records(flights: DataFrame) -> DataFrame:

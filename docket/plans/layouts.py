@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docket.operators import export as X
 from docket.operators import layout as L
-from docket.operators.collection import bucket_of, create_collection
+from docket.operators.collection import bucket_of, create_collection, suggested_buckets
 from docket.schema import COLLECTION_ORDER, declared_schema
 from docket.session import new_database, new_workspace
 from docket.sources.tables import plane_docs
@@ -22,11 +22,13 @@ def key_bucketed_collection(spark: SparkSession, folder: str, buckets: int = 64)
     return coll.read().select("id", bucket_of(F.col("id"), buckets).alias("bucket"))
 
 
-def id_range_lookup(spark: SparkSession, folder: str, lo: str = "10", hi: str = "11", files: int = 16) -> DataFrame:
+def id_range_lookup(spark: SparkSession, folder: str, lo: str = "10", hi: str = "11", files: int | None = None) -> DataFrame:
     """Store the plane documents range-clustered and sorted by id, then fetch
-    those with ``lo <= id < hi`` (binary string order)."""
+    those with ``lo <= id < hi`` (binary string order).  Without ``files`` their
+    number grows with the data."""
+    docs = plane_docs(spark, folder)
     path = f"{new_workspace(spark, 'range_clustered')}/planes"
-    L.write_range_clustered(plane_docs(spark, folder), path, files)
+    L.write_range_clustered(docs, path, files or suggested_buckets(docs))
     return L.range_lookup(spark, path, lo, hi).select(*COLLECTION_ORDER)
 
 

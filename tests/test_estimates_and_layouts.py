@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import collections
 import glob
+import json
 import math
 import re
 
@@ -174,6 +175,16 @@ def test_batched_export_batches(spark, tmp_path):
         assert sizes == expected
 
 
+def test_batched_export_keeps_every_value(spark, tmp_path):
+    from docket.operators.export import FolderSink, deliver_batches
+
+    rows = [("a", 0.12345678901234567, 9007199254740993), ("ü\n", 5.0, None), (None, None, 5)]
+    deliver_batches(spark.createDataFrame(rows, "id string, x double, n bigint").coalesce(1), FolderSink(str(tmp_path / "out")))
+    (found,) = glob.glob(str(tmp_path / "out" / "*.jsonl"))
+    with open(found, encoding="utf-8") as lines:
+        assert [tuple(json.loads(line).values()) for line in lines] == rows
+
+
 def test_upsert_rewrites_bucket_by_bucket(spark):
     from docket.operators import keyed_writes as W
     from docket.operators.collection import bucket_layout_kept, conform_to
