@@ -53,7 +53,12 @@ def parse_one_value(df: DataFrame, text: str, name: str) -> DataFrame:
 
     The parser stops after the first complete value.  So the text is parsed as
     the first element of an array whose second is a hash of the text: whatever
-    else stands in the text takes the place of the hash or breaks the array."""
+    else stands in the text takes the place of the hash or breaks the array.
+
+    An object may repeat a field name; its last value counts.  Spark refuses
+    such objects unless the session allows them, so this sets
+    ``spark.sql.variant.allowDuplicateKeys`` on the session."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
     parsed = parse(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
     both = df.select("*", F.explode(F.array(parsed)).alias("__both"))

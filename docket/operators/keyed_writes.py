@@ -14,10 +14,9 @@ The write policies:
   is newer.
 
 "First" and "last" row of a key are given by an ordering column.  All
-policies start by collapsing identical incoming rows with a hash aggregate
-(map-side combined, so a key repeated millions of times is reduced before the
-shuffle), and pick winners with ``min``/``max`` aggregates rather than window
-sorts, so no task has to hold all rows of a hot key.
+policies start with one aggregate per key, combined before the shuffle, and
+pick winners with ``min_by``/``max_by`` rather than window sorts, so no task
+has to hold all rows of a hot key.
 """
 
 from __future__ import annotations
@@ -28,14 +27,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docket.operators.collection import Collection, append, stage_parts, swap_in
 from docket.schema import TIE_FIELDS
-
-
-#: Columns that labelling adds; all others are the document's own.
-HELPERS = ("__rows", "__stored", "__winner")
+from docket.session import written
 
 
 def earliest_report() -> Column:
@@ -50,44 +45,16 @@ def latest_report() -> Column:
     return F.struct(F.col("ts"), *[F.col(c) for c in TIE_FIELDS])
 
 
-def label_incoming(stored_keys: DataFrame, incoming: DataFrame, first: Column, key: str = "id") -> DataFrame:
-    """One row per distinct incoming row, with
+def incoming_keys(stored: DataFrame, incoming: DataFrame, key: str = "id", *picked: Column) -> DataFrame:
+    """One row per distinct incoming key, NULL included: ``key``, its number of
+    rows ``n_rows``, whether it ``is_stored``, and the aggregates ``picked``.
 
-    * ``__rows``       how many incoming rows are identical to it,
-    * ``__stored``  its key is already stored,
-    * ``__winner``  it is the first row (by ``first``) of a new key.
-    """
-    cols = incoming.columns
-    distinct = incoming.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
-    keys = stored_keys.select(F.col(key).alias("_sk"))
-    flagged = distinct.join(keys, distinct[key] == keys["_sk"], "left").select(
-        *cols, "__rows", F.col("_sk").isNotNull().alias("__stored")
-    )
-    new = flagged.where(F.col(key).isNotNull() & ~F.col("__stored"))
-    payload = F.struct(*[F.col(c) for c in cols])
-    winners = new.groupBy(key).agg(F.min_by(payload, first).alias("_w"))
-    winners = winners.select(*[F.col("_w")[c].alias(f"_w_{c}") for c in cols]).withColumn("__winner", F.lit(True))
-    cond = [flagged[c].eqNullSafe(winners[f"_w_{c}"]) for c in cols]
-    labelled = flagged.join(winners, cond, "left")
-    return labelled.select(*cols, "__rows", "__stored", F.coalesce(F.col("__winner"), F.lit(False)).alias("__winner"))
-
-
-def _outcome(key: str) -> Column:
-    return (
-        F.when(F.col(key).isNull(), "missing_id")
-        .when(F.col("__stored"), "conflict")
-        .when(F.col("__winner"), "inserted")
-        .otherwise("duplicate")
-    )
-
-
-def outcomes(labelled: DataFrame, key: str = "id") -> DataFrame:
-    """Each incoming row (repeats included) with its tolerant-insert outcome.
-    Exactly one row per new key is ``inserted``."""
-    cols = [c for c in labelled.columns if c not in HELPERS]
-    expanded = labelled.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("__rows").cast("int"))))
-    outcome = F.when((_outcome(key) == "inserted") & (F.col("_i") > 1), "duplicate").otherwise(_outcome(key))
-    return expanded.select(*cols, outcome.alias("outcome"))
+    Rows are combined before the shuffle, so the join with the stored keys
+    sees each key once, however often it came in."""
+    per_key = incoming.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"), *picked)
+    known = stored.select(F.col(key).alias("stored_key"))
+    return per_key.join(known, per_key["key"] == known["stored_key"], "left").withColumn(
+        "is_stored", F.col("stored_key").isNotNull()).drop("stored_key")
 
 
 @dataclass(frozen=True)
@@ -101,36 +68,25 @@ class InsertCounts:
     skipped_repeat: int
 
 
-def insert_counts(labelled: DataFrame, key: str = "id") -> InsertCounts:
-    """Count the incoming rows by what an insert-if-absent load does with them."""
-    o = _outcome(key)
-    n = F.col("__rows")
-    row = labelled.agg(
-        F.sum(n).alias("incoming"),
-        F.sum(F.when(o == "inserted", 1).otherwise(0)).alias("added"),
-        F.sum(F.when(o == "conflict", n).otherwise(0)).alias("stored"),
-        F.sum(F.when(o == "missing_id", n).otherwise(0)).alias("null"),
-    ).first()
-    incoming = int(row["incoming"] or 0)
-    added, stored, null = int(row["added"] or 0), int(row["stored"] or 0), int(row["null"] or 0)
-    return InsertCounts(incoming, added, stored, null, incoming - added - stored - null)
-
-
-def new_documents(labelled: DataFrame) -> DataFrame:
-    """The rows an insert-if-absent load appends: the first row of each new key."""
-    cols = [c for c in labelled.columns if c not in HELPERS]
-    return labelled.where(F.col("__winner")).select(*cols)
-
-
 def insert_if_absent(coll: Collection, incoming: DataFrame, first: Column, key: str = "id") -> InsertCounts:
-    """Append the first row of every incoming key that is not stored.
+    """Append the first row (by ``first``) of every incoming key that is not stored.
 
     Stored documents are never rewritten; rows with a NULL key are not
-    written.  Counts are taken before the write."""
-    labelled = label_incoming(coll.read(), incoming, first, key)
-    counts = insert_counts(labelled, key)
-    append(coll, new_documents(labelled))
-    return counts
+    written.  The new documents are chosen once and kept in the session's
+    checkpoint folder; both the counts and the append read them from there."""
+    document = F.min_by(F.struct(*[F.col(f"`{c}`") for c in incoming.columns]), first).alias("document")
+    keys = incoming_keys(coll.read(), incoming, key, document)
+    is_new = F.col("key").isNotNull() & ~F.col("is_stored")
+    keys = written(keys.withColumn("document", F.when(is_new, F.col("document"))), "incoming_keys")
+    n = keys.agg(
+        F.sum("n_rows").alias("incoming"),
+        F.count_if(is_new).alias("added"),
+        F.sum(F.when(F.col("is_stored"), F.col("n_rows"))).alias("stored"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n_rows"))).alias("null"),
+    ).first()
+    incoming_rows, added, stored, null = (int(x or 0) for x in n)
+    append(coll, keys.where(is_new).select("document.*"))
+    return InsertCounts(incoming_rows, added, stored, null, incoming_rows - added - stored - null)
 
 
 def append_new_keys(coll: Collection, docs: DataFrame, key: str = "id") -> None:
@@ -144,11 +100,27 @@ def tolerant_insert(coll: Collection, incoming: DataFrame, first: Column, outcom
     row labelled with its outcome.
 
     Outcomes are decided and written to ``outcome_path`` before the append,
-    so the returned rows do not change once the target holds the new keys."""
-    labelled = label_incoming(coll.read(), incoming, first, key)
-    outcomes(labelled, key).write.mode("errorifexists").parquet(outcome_path)
+    so the returned rows do not change once the target holds the new keys.
+
+    Incoming rows are numbered and written first, so the row that wins a key is
+    known by its number.  The join that labels the rows reads two written
+    tables, which lets Spark split a key with very many rows; rows with a NULL
+    key stay out of it."""
+    cols = incoming.columns
+    rows = written(incoming.withColumn("__row", F.monotonically_increasing_id()), "incoming_rows")
+    named = rows.where(F.col(key).isNotNull())
+    winner = F.min_by("__row", F.struct(first, F.col("__row"))).alias("winner")
+    keys = written(incoming_keys(coll.read(), named, key, winner), "incoming_keys")
+    outcome = (
+        F.when(F.col("is_stored"), "conflict")
+        .when(F.col("__row") == F.col("winner"), "inserted")
+        .otherwise("duplicate")
+    )
+    labels = keys.select(F.col("key").alias("__key"), "is_stored", "winner")
+    labelled = named.join(labels, named[key] == labels["__key"]).select(*[named[c] for c in cols], outcome.alias("outcome"))
+    nameless = rows.where(F.col(key).isNull()).select(*cols, F.lit("missing_id").alias("outcome"))
+    labelled.unionByName(nameless).write.mode("errorifexists").parquet(outcome_path)
     decided = coll.spark.read.parquet(outcome_path)
-    cols = [c for c in decided.columns if c != "outcome"]
     append(coll, decided.where(F.col("outcome") == "inserted").select(*cols))
     return decided
 
@@ -162,21 +134,17 @@ class KeyRuleViolation(Exception):
         self.count = count
 
 
-def key_violations(labelled: DataFrame, key: str = "id") -> DataFrame:
+def key_violations(stored: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
     """Violation groups of a strict insert: ``missing_id`` (all rows with a
     NULL key), ``conflict`` (per stored key) and ``duplicate`` (per new key
     found on more than one incoming row)."""
-    per_key = labelled.groupBy(key).agg(
-        F.sum("__rows").alias("n_rows"), F.max(F.col("__stored").cast("int")).alias("__stored")
-    )
     reason = (
-        F.when(F.col(key).isNull(), "missing_id")
-        .when(F.col("__stored") == 1, "conflict")
+        F.when(F.col("key").isNull(), "missing_id")
+        .when(F.col("is_stored"), "conflict")
         .when(F.col("n_rows") > 1, "duplicate")
     )
-    return per_key.select(reason.alias("reason"), F.col(key).alias("id"), F.col("n_rows").cast("bigint")).where(
-        F.col("reason").isNotNull()
-    )
+    found = incoming_keys(stored, incoming, key).select(reason.alias("reason"), F.col("key").alias("id"), "n_rows")
+    return found.where(F.col("reason").isNotNull())
 
 
 def strict_insert(coll: Collection, incoming: DataFrame, violations_path: str, key: str = "id") -> DataFrame:
@@ -185,8 +153,7 @@ def strict_insert(coll: Collection, incoming: DataFrame, violations_path: str, k
     Every rule is checked before anything is written.  Violations are written
     to ``violations_path``; when there are any the target is left unchanged
     and :class:`KeyRuleViolation` is raised, carrying them."""
-    labelled = label_incoming(coll.read(), incoming, F.lit(0), key)
-    key_violations(labelled, key).write.mode("errorifexists").parquet(violations_path)
+    key_violations(coll.read(), incoming, key).write.mode("errorifexists").parquet(violations_path)
     found = coll.spark.read.parquet(violations_path)
     n = found.count()
     if n:

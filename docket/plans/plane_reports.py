@@ -71,17 +71,9 @@ def stale_update_report(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming reports older than the stored document of their key, which a
     plain upsert would roll back; one row per such incoming row."""
     stored = plane_docs(spark, folder).select("id", F.col("ts").alias("stored_ts"))
-    per_ts = (
-        plane_updates(spark, folder)
-        .where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("id", F.col("ts").alias("incoming_ts"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    stale = per_ts.join(stored, "id").where(F.col("incoming_ts") < F.col("stored_ts"))
-    return stale.select(
-        "id", "incoming_ts", "stored_ts", (F.col("stored_ts") - F.col("incoming_ts")).alias("lag_ms"),
-        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_i"),
-    ).drop("_i")
+    reports = plane_updates(spark, folder).select("id", F.col("ts").alias("incoming_ts"))
+    stale = reports.join(stored, "id").where(F.col("incoming_ts") < F.col("stored_ts"))
+    return stale.select("id", "incoming_ts", "stored_ts", (F.col("stored_ts") - F.col("incoming_ts")).alias("lag_ms"))
 
 
 def _differs(a: str, b: str) -> Column:

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/docket/{safe}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a result as Parquet under the checkpoint root and read it back.
+
+    Later steps start from the files, so they never repeat the work before
+    them, and a lost executor doesn't either.  A join with a written table
+    deals both sides out anew, so Spark can split a key with very many rows;
+    it can't where one side comes straight out of an aggregation by that key."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
     """Create a fresh catalog database with its own location.
 

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from docket.functions.json_values import millis_to_time
 from docket.operators.collection import conform_to, create_collection
-from docket.operators.keyed_writes import insert_if_absent
+from docket.operators.keyed_writes import insert_if_absent, tolerant_insert
 from docket.operators.reload import NoDocumentError, reload, resumable_reload
 from docket.session import new_database
-from docket.sources.lines import parse_lines
+from docket.sources.lines import documents, parse_lines
 
 
 def lines(spark, values):
@@ -27,6 +27,11 @@ def test_a_line_is_one_object_and_nothing_else(spark):
     assert found == {**dict.fromkeys(bad, "malformed"), **dict.fromkeys(good, "document")}
 
 
+def test_the_last_value_of_a_repeated_field_counts(spark):
+    (found,) = documents(lines(spark, ['{"id":"a","dest":"x","id":"b","dest":"y"}'])).collect()
+    assert (found.id, found.dest) == ("b", "y")
+
+
 def test_a_value_that_does_not_fit_is_refused(spark):
     target = T.StructType([T.StructField("x", T.LongType())])
     assert conform_to(spark.createDataFrame([(2.0,), (None,)], "x double"), target).collect() == [(2,), (None,)]
@@ -69,3 +74,15 @@ def test_a_reload_without_documents_changes_nothing(spark):
 def test_times_out_of_range_are_null(spark):
     got = spark.createDataFrame([(0,), (2**63 - 1,), (-(2**63),)], "ms bigint").select(millis_to_time(F.col("ms")).isNull()).collect()
     assert [r[0] for r in got] == [False, True, True]
+
+
+def test_keys_that_hold_most_rows_are_labelled_row_by_row(spark, tmp_path):
+    db, folder = new_database(spark, "hot_key")
+    stored = spark.createDataFrame([("s", 0)], "id string, ts bigint")
+    coll = create_collection(spark, f"{db}.docs", folder, stored.schema, stored, 2)
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 'hot' WHEN id = 2 THEN 's' ELSE CAST(id AS STRING) END AS id"
+    incoming = spark.range(30_000).selectExpr(key, "id % 2 AS ts")
+    found = tolerant_insert(coll, incoming, F.struct("ts"), str(tmp_path / "outcomes"))
+    counts = {r.outcome: r["count"] for r in found.groupBy("outcome").count().collect()}
+    assert counts == {"missing_id": 10_000, "duplicate": 9_999, "conflict": 1, "inserted": 10_000}
+    assert coll.count() == 10_001
