@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from docket.functions import json_values as J
 from docket.operators.collection import (
@@ -38,6 +37,7 @@ from docket.operators.collection import (
 )
 from docket.operators.keyed_writes import append_new_keys
 from docket.schema import declared_schema, document_schema, widened
+from docket.session import written
 from docket.sources.lines import documents, first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
 
 
@@ -111,7 +111,7 @@ def resumable_reload(
 
     The first line of each key is chosen once, over all lines, and the
     documents are written to a prepared table partitioned by the batch of
-    the file their line came from (files in arrival order,
+    the file their line came from (ranges of files in arrival order, about
     ``files_per_batch`` to a batch).  Each batch then appends its partition
     to the staged version; only that partition is read.  The first batch of
     each run may have been written before it was recorded, so it
@@ -158,9 +158,10 @@ def _prepare_batches(lines: DataFrame, files_per_batch: int) -> DataFrame:
     The file-to-batch table has one row per file; joining it to the
     documents (one per key) is planned by Spark, which broadcasts it only
     when its measured size allows."""
-    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("_arrived"))
-    position = F.row_number().over(Window.orderBy("_arrived", "file_name")) - 1
-    batch_of_file = files.select("file_name", F.floor(position / files_per_batch).cast("int").alias("_batch"))
+    files = written(lines.groupBy("file_name").agg(F.min("arrived_at").alias("_arrived")), "reload_files")
+    batches = max(1, -(-files.count() // files_per_batch))
+    ranges = files.repartitionByRange(batches, "_arrived", "file_name")
+    batch_of_file = written(ranges.select("file_name", F.spark_partition_id().alias("_batch")), "reload_batches")
     cols = [f.name for f in document_schema().fields]
     firsts = first_per_key(documents(lines), "id", line_order(), cols + ["file_name"])
     return firsts.join(batch_of_file, "file_name").select(*cols, "_batch")

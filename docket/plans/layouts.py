@@ -36,13 +36,14 @@ def batched_document_export(spark: SparkSession, folder: str, batch_size: int =
     """Hand every stored plane document to an outside sink in batches of at
     most ``batch_size``, and report how many batches each document was in.
 
-    The sink here writes each batch as a file into a folder; the report is
-    read back from those files."""
-    out = f"{new_workspace(spark, 'batched_export')}/batches"
+    The sink here writes one file per task into a folder; the report is read
+    back from those files.  The folder's full address comes from the catalog,
+    as tasks write to it without Spark's default file system."""
+    db, _ = new_database(spark, "batched_export")
+    out = f"{spark.catalog.getDatabase(db).locationUri}/batches"
     X.deliver_batches(plane_docs(spark, folder), X.FolderSink(out), batch_size)
-    schema = declared_schema()
-    delivered = spark.read.schema(schema).json(out).withColumn("_batch", F.input_file_name())
-    return delivered.groupBy("id").agg(F.count_distinct("_batch").cast("int").alias("delivered_batches"))
+    delivered = spark.read.schema("id string, _batch int").json(out).withColumn("_file", F.input_file_name())
+    return delivered.groupBy("id").agg(F.count_distinct("_file", "_batch").cast("int").alias("delivered_batches"))
 
 
 def export_collection_json_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,7 +170,9 @@ def test_batched_export_batches(spark, tmp_path):
         out = tmp_path / f"b{n}"
         df = spark.range(n).selectExpr("CAST(id AS STRING) AS id").coalesce(1)
         assert deliver_batches(df, FolderSink(str(out)), 100) == n
-        sizes = sorted(sum(1 for _ in open(f)) for f in glob.glob(str(out / "*.jsonl")))
+        files = glob.glob(str(out / "*.jsonl"))
+        assert len(files) == (n > 0)
+        sizes = sorted(collections.Counter(json.loads(line)["_batch"] for f in files for line in open(f)).values())
         expected = sorted([100] * (n // 100) + ([n % 100] if n % 100 else []))
         assert sizes == expected
 
@@ -182,7 +184,16 @@ def test_batched_export_keeps_every_value(spark, tmp_path):
     deliver_batches(spark.createDataFrame(rows, "id string, x double, n bigint").coalesce(1), FolderSink(str(tmp_path / "out")))
     (found,) = glob.glob(str(tmp_path / "out" / "*.jsonl"))
     with open(found, encoding="utf-8") as lines:
-        assert [tuple(json.loads(line).values()) for line in lines] == rows
+        assert [tuple(json.loads(line).values()) for line in lines] == [(*row, 0) for row in rows]
+
+
+def test_a_delivery_done_again_replaces_its_files(spark, tmp_path):
+    from docket.operators.export import FolderSink, deliver_batches
+
+    df = spark.range(30).selectExpr("CAST(id AS STRING) AS id").coalesce(2)
+    for _ in range(2):
+        deliver_batches(df, FolderSink(str(tmp_path / "out")), 10)
+    assert sorted(int(r.id) for r in spark.read.json(str(tmp_path / "out")).collect()) == list(range(30))
 
 
 def test_upsert_rewrites_bucket_by_bucket(spark):
