@@ -37,7 +37,6 @@ from docket.operators.collection import (
 )
 from docket.operators.keyed_writes import append_new_keys
 from docket.schema import declared_schema, document_schema, widened
-from docket.session import written
 from docket.sources.lines import documents, first_per_key, line_order, loadable_documents, parse_lines, with_typed_fields
 
 
@@ -102,69 +101,68 @@ def resumable_reload(
     coll: Collection,
     lines: DataFrame,
     token: str,
-    files_per_batch: int = 16,
+    batches: int = 8,
     stop_after_batches: int | None = None,
 ) -> bool:
-    """Reload batch by batch, recording progress, so that a stopped run
+    """Reload batch by batch, recording the files done, so that a stopped run
     started again with the same ``token`` finishes with exactly the rows of
     one uninterrupted reload.
 
-    The first line of each key is chosen once, over all lines, and the
-    documents are written to a prepared table partitioned by the batch of
-    the file their line came from (ranges of files in arrival order, about
-    ``files_per_batch`` to a batch).  Each batch then appends its partition
-    to the staged version; only that partition is read.  The first batch of
-    each run may have been written before it was recorded, so it
-    adds only keys the staged version lacks; every later batch is appended
-    as it is, since keys are unique over the prepared table.
+    The files are dealt to at most ``batches`` batches in arrival order, so
+    batches grow with the input, not in number.  The first line of each key is
+    chosen once, over all lines, and the documents are written to a prepared
+    table partitioned by the batch of the file their line came from.  Each
+    batch then appends its partition to the staged version; only that
+    partition is read.  The first batch of each run may have been written
+    before it was recorded, so it adds only keys the staged version lacks;
+    every later batch is appended as it is, since keys are unique over the
+    prepared table.
 
     ``stop_after_batches`` stops the run early (as an interruption would);
     returns True when the reload finished and was swapped in."""
     spark = coll.spark
-    progress = f"{coll.table}__progress_{token}"
+    progress, files, prepared = (f"{coll.table}__{kind}_{token}" for kind in ("progress", "files", "prepared"))
     if spark.catalog.tableExists(progress) and not spark.catalog.tableExists(f"{coll.table}__stage_{token}"):
         return True  # this load was swapped in before
     stage = _empty_stage(coll, token)
-    if not spark.catalog.tableExists(progress):
-        spark.createDataFrame([], "batch int").write.option("path", f"{coll.root}/progress-{token}").saveAsTable(progress)
-    prepared = f"{coll.table}__prepared_{token}"
-    if not spark.catalog.tableExists(prepared):
-        _prepare_batches(lines, files_per_batch).write.partitionBy("_batch").option(
-            "path", f"{coll.root}/prepared-{token}-{uuid.uuid4().hex[:8]}"
-        ).saveAsTable(prepared)
-    done = {r["batch"] for r in spark.table(progress).collect()}
-    batches = sorted(r["_batch"] for r in spark.sql(f"SHOW PARTITIONS {prepared}").select(
-        F.regexp_extract("partition", r"_batch=(\d+)", 1).cast("int").alias("_batch")).collect())
-    run = 0
-    for batch in batches:
-        if batch in done:
-            continue
-        if stop_after_batches is not None and run >= stop_after_batches:
+
+    def save(df: DataFrame, table: str, *partition: str) -> None:
+        if not spark.catalog.tableExists(table):
+            path = f"{coll.root}/{table.rsplit('__', 1)[1].strip('`')}-{uuid.uuid4().hex[:8]}"
+            df.write.partitionBy(*partition).option("path", path).saveAsTable(table)
+
+    save(spark.createDataFrame([], "file_name string, batch int"), progress)
+    save(_file_batches(lines, batches), files)
+    save(_documents_by_batch(lines, spark.table(files)), prepared, "batch")
+    left = spark.table(files).select("batch").distinct().join(spark.table(progress), "batch", "left_anti")
+    for run, batch in enumerate(sorted(r["batch"] for r in left.collect())):
+        if run == stop_after_batches:
             return False
-        docs = spark.table(prepared).where(F.col("_batch") == batch).drop("_batch")
+        docs = spark.table(prepared).where(F.col("batch") == batch).drop("batch")
         if run == 0:
             docs = docs.join(stage.read().select("id"), "id", "left_anti")
         append(stage, docs)
-        spark.createDataFrame([(batch,)], "batch int").write.insertInto(progress)
-        run += 1
+        spark.table(files).where(F.col("batch") == batch).select("file_name", "batch").write.insertInto(progress)
     _finish(coll, stage)
     return True
 
 
-def _prepare_batches(lines: DataFrame, files_per_batch: int) -> DataFrame:
-    """The documents of one full reload, each tagged with ``_batch``: the
-    batch of the file its winning line came from.
+def _file_batches(lines: DataFrame, batches: int) -> DataFrame:
+    """``(file_name, batch)``: ranges of files in arrival order, at most ``batches``."""
+    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    ranges = files.repartitionByRange(batches, "arrived_at", "file_name")
+    return ranges.select("file_name", F.spark_partition_id().alias("batch"))
+
+
+def _documents_by_batch(lines: DataFrame, file_batches: DataFrame) -> DataFrame:
+    """The documents of one full reload, each with the ``batch`` of the file
+    its winning line came from.
 
-    The file-to-batch table has one row per file; joining it to the
-    documents (one per key) is planned by Spark, which broadcasts it only
-    when its measured size allows."""
-    files = written(lines.groupBy("file_name").agg(F.min("arrived_at").alias("_arrived")), "reload_files")
-    batches = max(1, -(-files.count() // files_per_batch))
-    ranges = files.repartitionByRange(batches, "_arrived", "file_name")
-    batch_of_file = written(ranges.select("file_name", F.spark_partition_id().alias("_batch")), "reload_batches")
+    The table of files is joined to the documents (one per key) as Spark
+    plans it, which broadcasts it only when its measured size allows."""
     cols = [f.name for f in document_schema().fields]
     firsts = first_per_key(documents(lines), "id", line_order(), cols + ["file_name"])
-    return firsts.join(batch_of_file, "file_name").select(*cols, "_batch")
+    return firsts.join(file_batches, "file_name").select(*cols, "batch")
 
 
 def raw_documents(lines: DataFrame) -> DataFrame:

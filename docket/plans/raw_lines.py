@@ -197,13 +197,13 @@ def reload_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([row], "count_before bigint, count_after bigint, lines_read bigint, lines_skipped bigint")
 
 
-def resume_interrupted_reload(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
-    """A file-by-file reload stopped after its first batch of files, then
+def resume_interrupted_reload(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """A reload in batches of files, stopped after its first batch and then
     started again with the same token; ends as one uninterrupted reload."""
     coll, _ = stored_planes(spark, folder, "resume_reload")
     lines = plane_lines(spark, folder)
-    R.resumable_reload(coll, lines, "reload_0001", files_per_batch, stop_after_batches=1)
-    R.resumable_reload(coll, lines, "reload_0001", files_per_batch)
+    R.resumable_reload(coll, lines, "reload_0001", batches, stop_after_batches=1)
+    R.resumable_reload(coll, lines, "reload_0001", batches)
     return coll.read().select(*DOCUMENT_COLUMNS)
 
 

@@ -88,21 +88,22 @@ def test_resumed_reload_after_write_before_record(spark):
         (2, "f1.json", 2, "2026-05-05 00:00:00", '{"id": "b", "ts": 2}'),
         (3, "f2.json", 1, "2026-05-05 00:10:00", '{"id": "b", "ts": 3}'),
         (4, "f2.json", 2, "2026-05-05 00:10:00", "{bad"),
-        (5, "f3.json", 1, "2026-05-05 00:20:00", '{"id": "c", "ts": 4}'),
+        (5, "f2.json", 3, "2026-05-05 00:10:00", '{"id": "d", "ts": 5}'),
+        (6, "f3.json", 1, "2026-05-05 00:20:00", '{"id": "c", "ts": 4}'),
     ]
     lines = spark.createDataFrame(rows, LINE_DDL.replace("arrived_at timestamp", "arrived_at string")).withColumn(
         "arrived_at", F.col("arrived_at").cast("timestamp")
     )
     target = collection(spark, data=spark.createDataFrame([("old", 9.0)], "id string, bearing double"), label="resume_gap")
-    assert not R.resumable_reload(target, lines, "t1", files_per_batch=1, stop_after_batches=1)
+    assert not R.resumable_reload(target, lines, "t1", batches=9, stop_after_batches=1)
     # The next batch is written to the staged version but not recorded, as a
     # stop between the two steps leaves it.
     stage = R._empty_stage(target, "t1")
-    pending = spark.table(f"{target.table}__prepared_t1").where(F.col("_batch") == 2).drop("_batch")
+    pending = spark.table(f"{target.table}__prepared_t1").where(F.col("batch") == 1).drop("batch")
     append(stage, pending)
-    assert R.resumable_reload(target, lines, "t1", files_per_batch=1)
+    assert R.resumable_reload(target, lines, "t1", batches=9)
     got = sorted((r["id"], r["ts"]) for r in target.read().collect())
-    assert got == [("a", 1), ("b", 2), ("c", 4)]
+    assert got == [("a", 1), ("b", 2), ("c", 4), ("d", 5)]
 
 
 def test_conform_overflow_and_seconds(spark):

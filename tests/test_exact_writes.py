@@ -53,11 +53,11 @@ def test_a_reload_stopped_and_run_again_loads_each_key_once(spark, stops):
     old = spark.createDataFrame([("old",)], "id string")
     coll = create_collection(spark, f"{db}.docs", folder, old.schema, old, 2)
     source = lines(spark, ['{"id":"%s"}' % k for k in "abcabd"])
-    assert not resumable_reload(coll, source, "t", files_per_batch=1, stop_after_batches=stops)
+    assert not resumable_reload(coll, source, "t", batches=9, stop_after_batches=stops)
     if stops == 1:  # as if the run had stopped before it recorded its batch
-        spark.sql(f"INSERT OVERWRITE {coll.table}__progress_t SELECT 0 WHERE false")
+        spark.sql(f"INSERT OVERWRITE {coll.table}__progress_t SELECT '', 0 WHERE false")
     for _ in range(2):  # the second run finds the load finished
-        assert resumable_reload(coll, source, "t", files_per_batch=1)
+        assert resumable_reload(coll, source, "t", batches=9)
         assert sorted(r.id for r in coll.read().select("id").collect()) == ["a", "b", "c", "d"]
 
 
