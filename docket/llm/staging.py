@@ -1,24 +1,10 @@
-"""Intermediate results that outlive lost executors."""
+"""Small samples that a rerun takes again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docket.session import new_workspace
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a result as Parquet under the session's checkpoint folder and read it back.
-
-    Later steps start from the files.  A join with them deals both sides out
-    anew, so Spark can split a key with very many rows; it can't where one
-    side comes straight out of an aggregation by that key.
-    """
-    path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
 
 def few_rows(df: DataFrame, most: int, *keys: str) -> DataFrame:
     """At most ``most`` rows, those with the smallest hashes of ``keys``.
