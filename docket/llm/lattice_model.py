@@ -189,6 +189,17 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, passes: int = 2) -> Pieces:
     return now
 
 
+def _spelled(counts: DataFrame, pieces: Pieces) -> DataFrame:
+    """``(hash, n, spelling)``: counted words with their log probability by the lattice."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "hash": batch.column(0), "n": batch.column(1), "spelling": word_scores(batch.column(2).to_pylist(), pieces)})
+
+    return counts.select("hash", "n", "word").mapInArrow(each, "hash bigint, n bigint, spelling double")
+
+
 def score_texts(
     docs: DataFrame, train: Column, vocabulary: str | None = None, passes: int = 2, frequent: int = FREQUENT_WORDS
 ) -> DataFrame:
@@ -216,8 +227,8 @@ def score_texts(
     n_words, n_distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     pieces = fit_pieces(counts, read_pieces(file), passes) if n_words else read_pieces(file)
     tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    top = counts.select("hash", "n").filter(F.col("n") * frequent >= n_words).toArrow().sort_by("hash")
-    top_hash, top_n = top["hash"].to_numpy(), top["n"].to_numpy()
+    top = _spelled(counts.filter(F.col("n") * frequent >= n_words), pieces).toArrow().sort_by("hash")
+    top_hash, top_n, top_spelling = (top[c].to_numpy() for c in ("hash", "n", "spelling"))
     whole = math.log10(tokens + distinct + 1)
     # As many tokens are spelled in pieces as there are words seen just once.
     spelled = float(once + 1)
@@ -232,10 +243,12 @@ def score_texts(
         for part in text_slices(texts):
             cut, known, at, number = _distinct(part)
             data, key = cut.data.tobytes(), known.view(np.int64)
-            lattice = word_scores([data[a:b] for a, b in zip(cut.start[at], cut.end[at], strict=True)], pieces)
             place = np.minimum(np.searchsorted(top_hash, key), max(len(top_hash) - 1, 0))
             common = top_hash[place] == key if len(top_hash) else np.zeros(len(key), bool)
-            n = np.where(common, top_n[place], 0) if len(top_hash) else np.zeros(len(key))
+            n, lattice = np.zeros(len(key)), np.zeros(len(key))
+            n[common], lattice[common] = top_n[place[common]], top_spelling[place[common]]
+            new = at[~common]
+            lattice[~common] = word_scores([data[a:b] for a, b in zip(cut.start[new], cut.end[new], strict=True)], pieces)
             values = (np.log10(n + 1), np.log10(n + spelled * np.exp(lattice)), common)
             of, texts_here = cut.text_of_word(), len(part)
             logs, model, known_here = (
