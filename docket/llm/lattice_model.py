@@ -249,7 +249,7 @@ def score_texts(
             n[common], lattice[common] = top_n[place[common]], top_spelling[place[common]]
             new = at[~common]
             lattice[~common] = word_scores([data[a:b] for a, b in zip(cut.start[new], cut.end[new], strict=True)], pieces)
-            values = (np.log10(n + 1), np.log10(n + spelled * np.exp(lattice)), common)
+            values = (np.log10(n + 1), np.log10(n + spelled * np.exp(np.where(common, lattice, 0.0))), common)
             of, texts_here = cut.text_of_word(), len(part)
             logs, model, known_here = (
                 np.bincount(of, np.where(common, x, 0)[number], minlength=texts_here).tolist() for x in values)
@@ -267,10 +267,13 @@ def score_texts(
         each, "n_words bigint, model double, logs double, common bigint, rare array<bigint>, spelling array<float>")("text").alias("s"),
     ).select("doc_id", "held_out", "s.*", F.monotonically_increasing_id().alias("row")).checkpoint()
     n = F.coalesce("n", F.lit(0))
+    # The probability of a long unseen word is too small for a double; its logarithm isn't.
+    model = F.when(F.col("n").isNull(), math.log10(spelled) + F.col("spelling") / math.log(10)).otherwise(
+        F.log10(n + spelled * F.exp("spelling")))
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "spelling")).alias("w")).select(
         "row", F.col("w.rare").alias("hash"), "w.spelling").join(counts.select("hash", "n"), "hash", "left").groupBy("row").agg(
         F.sum(F.log10(n + 1)).alias("rare_logs"), F.count("n").alias("rare_known"),
-        F.sum(F.log10(n + spelled * F.exp("spelling"))).alias("rare_model"))
+        F.sum(model).alias("rare_model"))
     n_tokens = F.col("n_words") + 1
     end = math.log10(n_texts + 1)
     return scored.drop("rare", "spelling").join(rare, "row", "left").select(
