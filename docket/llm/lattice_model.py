@@ -17,6 +17,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 from docket.llm.text_words import NOT_BLANK, Words, _BYTE_BASE, _powers, mix, split_words, text_slices
 from docket.session import checkpoint_root
 
-#: Longest piece in bytes, and longest part of a word that is cut in all ways.
-MOST_PIECE, MOST_PART = 16, 128
+#: Longest piece in bytes, and longest word whose lattice is worked on together with others.
+MOST_PIECE, MOST_TOGETHER = 16, 128
+#: Bytes of a longer word whose pieces are looked up at once.
+LONG_BLOCK = 1 << 16
 #: Words that make up at least one in so many tokens go to all tasks with their
 #: counts, so there are no more of them than this; rarer ones are joined.
 FREQUENT_WORDS = 2_000_000
@@ -121,22 +124,84 @@ def _lattice(parts: list[bytes], pieces: Pieces, count: np.ndarray | None = None
     return result, uses
 
 
+def _pieces_within(word: bytes, low: int, high: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and number of each piece that ``word`` has between two places."""
+    data = np.frombuffer(word, np.uint8)[low:high]
+    power, inverse = _powers(_BYTE_BASE, len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
+    starts, ends, which = [], [], []
+    for size in range(1, min(MOST_PIECE, len(data)) + 1):
+        h = mix((total[size:] - total[:-size]) * inverse[: len(data) + 1 - size])
+        at = np.minimum(np.searchsorted(pieces.hashes, h), len(pieces) - 1)
+        start = np.flatnonzero(pieces.hashes[at] == h)
+        starts.append(low + start)
+        ends.append(low + start + size)
+        which.append(at[start])
+    return np.concatenate(starts), np.concatenate(ends), np.concatenate(which)
+
+
+def _extend(sums: np.ndarray, origin: np.ndarray, goal: np.ndarray, score: np.ndarray) -> None:
+    """Carry log sums on to the next places, each from up to ``MOST_PIECE`` places before it.
+
+    The sums are kept as plain numbers relative to a level, which follows them
+    down before they get too small.
+    """
+    order = np.argsort(goal, kind="stable")
+    low = int(goal[order[0]])
+    first = max(0, low - MOST_PIECE)
+    level = float(sums[low - 1])
+    value = np.exp(sums[first:low] - level).tolist()
+    steps = zip((origin[order] - first).tolist(), np.exp(score[order]).tolist(), strict=True)
+    found = []
+    for n in np.bincount(goal - low).tolist():
+        total = 0.0
+        for i, chance in islice(steps, n):
+            total += value[i] * chance
+        found.append(level + math.log(total))
+        value.append(total)
+        if total < 1e-100:
+            value[-MOST_PIECE:] = [v / total for v in value[-MOST_PIECE:]]
+            level = found[-1]
+    sums[low : low + len(found)] = found
+
+
+def _long_word(word: bytes, pieces: Pieces, uses: np.ndarray | None = None) -> float:
+    """Log probability of a word of any length; adds the expected uses of each piece to ``uses``."""
+    size = len(word)
+    before = np.zeros(size + 1)
+    for a in range(0, size, LONG_BLOCK):
+        start, end, piece = _pieces_within(word, max(0, a + 1 - MOST_PIECE), a + LONG_BLOCK, pieces)
+        new = end > a
+        _extend(before, start[new], end[new], pieces.score[piece[new]])
+    if uses is not None:
+        # Entry i is for what follows the place i bytes before the end.
+        after = np.zeros(size + 1)
+        for b in range(size, 0, -LONG_BLOCK):
+            start, end, piece = _pieces_within(word, max(0, b - LONG_BLOCK), b - 1 + MOST_PIECE, pieces)
+            new = start < b
+            start, end, piece = start[new], end[new], piece[new]
+            _extend(after, size - end, size - start, pieces.score[piece])
+            share = np.exp(before[start] + pieces.score[piece] + after[size - end] - before[size])
+            uses += np.bincount(piece, share, minlength=len(pieces))
+    return float(before[size])
+
+
 def word_scores(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Log probability of each word among all words.
 
     The first piece is known to open a word, and an opening piece must follow
-    the last.  These two factors cancel.  A very long word is cut into parts.
+    the last.  These two factors cancel.
     """
-    if not words:
-        return np.zeros(0)
-    parts, of = [], []
-    for i, word in enumerate(words):
-        spelled = b" " + word
-        for a in range(0, len(spelled), MOST_PART):
-            parts.append(spelled[a : a + MOST_PART])
-            of.append(i)
-    score = np.concatenate([_lattice(parts[a : a + 20_000], pieces)[0] for a in range(0, len(parts), 20_000)])
-    return np.bincount(of, score, minlength=len(words))
+    spelled, score = [b" " + word for word in words], np.zeros(len(words))
+    long = np.array([len(w) > MOST_TOGETHER for w in spelled], bool)
+    short = np.flatnonzero(~long)
+    for a in range(0, len(short), 20_000):
+        take = short[a : a + 20_000]
+        score[take] = _lattice([spelled[i] for i in take], pieces)[0]
+    for i in np.flatnonzero(long):
+        score[i] = _long_word(spelled[i], pieces)
+    return score
 
 
 def _distinct(texts: list[bytes | None]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,10 +237,13 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, passes: int = 2) -> Pieces:
         uses = np.zeros(len(now))
         for batch in batches:
             words = [b" " + w for w in batch.column(0).to_pylist()]
-            short = np.flatnonzero([len(w) <= MOST_PART for w in words])
+            short = [w for w in words if len(w) <= MOST_TOGETHER]
             for a in range(0, len(short), 20_000):
-                take = short[a : a + 20_000]
-                uses += _lattice([words[i] for i in take], now, np.ones(len(take)))[1]
+                part = short[a : a + 20_000]
+                uses += _lattice(part, now, np.ones(len(part)))[1]
+            for word in words:
+                if len(word) > MOST_TOGETHER:
+                    _long_word(word, now, uses)
         some = np.flatnonzero(uses)
         yield pa.RecordBatch.from_pydict({"piece": some, "uses": uses[some]})
 
