@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.llm.expressions import words
-from docket.session import checkpoint_root
+from docket.session import ROW_NUMBER, checkpoint_root, numbered
 
 #: Documents of a source that one task balances at a time.
 BLOCK = 5000
@@ -126,12 +126,14 @@ def _mover(turn: int, block: int) -> Callable[[tuple, pa.Table], pa.Table]:
     return move
 
 
-def balanced_copies(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+def balanced_copies(rows: DataFrame, block: int = BLOCK, apart: tuple[Column, ...] = ()) -> DataFrame:
     """Turn ``expected`` copies into whole numbers ``copies``, balanced by source.
 
     ``rows`` has at least ``source``, ``size``, ``expected``, ``n`` (documents
     of the source) and ``id``, which orders rows of one size and so makes
     reruns agree.  A document gets ``expected`` copies rounded up or down.
+    Other columns are kept.  ``apart`` deals rows to different blocks that
+    ``id`` and ``size`` would send to the same one.
     """
     checkpoint_root(rows.sparkSession)
     whole = F.floor("expected")
@@ -139,7 +141,7 @@ def balanced_copies(rows: DataFrame, block: int = BLOCK) -> DataFrame:
     done, turn = left.filter("chance = 0"), 0
     left = left.filter("chance > 0").withColumn("blocks", F.ceil(F.col("n") / block))
     while True:
-        dealt = left.withColumn("block", F.pmod(F.xxhash64("id", "size", F.lit(turn)), F.col("blocks")))
+        dealt = left.withColumn("block", F.pmod(F.xxhash64("id", "size", F.lit(turn), *apart), F.col("blocks")))
         moved = dealt.groupBy("source", "block").applyInArrow(_mover(turn, block), dealt.schema).drop("block").checkpoint()
         done = done.unionByName(
             moved.filter("chance in (0, 1)").withColumn("copies", F.col("copies") + F.col("chance").cast("bigint")).drop("blocks"))
@@ -167,21 +169,34 @@ def mix_report(
     source are a source of their own.  Repeated rows are balanced one by one.
     An empty table gives an empty result.
     """
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", n_words(F.col("text")).alias("size")).checkpoint()
+    return _mixed(docs, weights, share, most).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def _mixed(
+    docs: DataFrame, weights: tuple[float, ...], share: float, most: float, also: tuple[str, ...] = (), apart: tuple[Column, ...] = ()
+) -> DataFrame:
+    """The copies of each row, with the columns ``also`` of ``docs``."""
+    sizes = docs.select(F.col("doc_id").alias("id"), "source", n_words(F.col("text")).alias("size"), *also).checkpoint()
     targets = source_targets(sizes, list(weights), share, most)
     joined = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "id", "d.source", "size", "source_size", "n", "target",
+        "id", "d.source", "size", "source_size", "n", "target", *also,
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("expected"))
-    return balanced_copies(joined).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    return balanced_copies(joined, apart=apart)
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
     """The documents that a mix takes, with a column ``copies``: how many times.
 
-    Ids are taken to be keys; rows that repeat one get the copies of one of
-    them, and rows without an id are left out.  A column of ``docs`` already
-    named ``copies`` is replaced.
+    See ``mix_report`` for the options.  Each row has its own copies, also if
+    its id is null or repeated.  A column of ``docs`` already named ``copies``
+    is replaced.
     """
-    taken = mix_report(docs, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(taken, "doc_id")
+    checkpoint_root(docs.sparkSession)
+    rows = numbered(docs.drop("copies"), "mix")
+    # Many rows may have no id; their numbers spread them over the blocks.
+    apart = F.when(F.col("id").isNull(), F.col(ROW_NUMBER))
+    taken = _mixed(rows, weights, share, most, (ROW_NUMBER,), (apart,)).filter("copies > 0")
+    return rows.join(taken.select(ROW_NUMBER, "copies"), ROW_NUMBER).drop(ROW_NUMBER)

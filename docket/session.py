@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,6 +50,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: The column that ``numbered`` adds.
+ROW_NUMBER = "docket_row_number"
+
+
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """A written copy with a BIGINT ``ROW_NUMBER`` that tells all rows apart.
+
+    The numbers are in the files, so they stay the same however often and in
+    whatever order the copy is read."""
+    return written(df.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), label)
+
+
 def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
     """Create a fresh catalog database with its own location.
 
