@@ -100,12 +100,28 @@ def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none["spans"])
 
 
+def _outside(span: Column, known: Column) -> Column:
+    """The parts of a span that none of the ``known`` ones, sorted by start, covers."""
+    inside = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+    end = F.struct(span["end"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), span["found"].alias("found"))
+    none = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+
+    def step(acc: Column, k: Column) -> Column:
+        found = F.substring(span["found"], (acc["at"] - span["start"] + 1).cast("int"), (k["start"] - acc["at"]).cast("int"))
+        part = F.struct(acc["at"].alias("start"), span["rank"].alias("rank"), k["start"].alias("end"), found.alias("found"))
+        return F.struct(F.greatest(acc["at"], k["end"]).alias("at"), F.when(
+            k["start"] > acc["at"], F.array_append(acc["parts"], part)).otherwise(acc["parts"]).alias("parts"))
+
+    return F.aggregate(F.array_append(inside, end), none, step, lambda acc: acc["parts"])
+
+
 def secret_spans(text: Column, ratio: list[float], least_ratio: float = 10.0) -> Column:
     """All secrets of a text, sorted by start and then kind.
 
     Each is a struct of ``start``, ``rank`` (its place in ``KINDS``), ``end``
-    (exclusive, in characters) and ``found``.  Strings that overlap a pattern
-    match are not looked at by the models.  A null text counts as empty.
+    (exclusive, in characters) and ``found``.  Where a long string overlaps
+    pattern matches, the models look at each part outside them, however short.
+    A null text counts as empty.
     """
     whole = F.coalesce(text, F.lit(""))
     fixed = F.concat(
@@ -115,9 +131,9 @@ def secret_spans(text: Column, ratio: list[float], least_ratio: float = 10.0) ->
         _spans(whole, "hex", HEX[:-1] + "{24,}", lambda m: F.lit(True)),
     )
     table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")
-    random = _spans(whole, "random", LONG_STRING, lambda m: _log_ratio(m, table) >= least_ratio)
-    return let(fixed, lambda known: F.sort_array(F.concat(known, F.filter(
-        random, lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))))))
+    long = _spans(whole, "random", LONG_STRING, lambda m: F.lit(True))
+    return let(F.sort_array(fixed), lambda known: F.sort_array(F.concat(known, F.filter(
+        F.flatten(F.transform(long, lambda s: _outside(s, known))), lambda r: _log_ratio(r["found"], table) >= least_ratio))))
 
 
 def _listed(spans: Column) -> Column:

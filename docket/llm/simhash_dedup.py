@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.components import connected_components
-from docket.session import written
+from docket.session import ROW_NUMBER, numbered, written
 
 BITS = 64
 _SEED = 42
@@ -140,10 +140,11 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The documents without near copies of an earlier one, columns unchanged.
 
-    Of each group the document with the smallest id stays.  Ids are taken to
-    be keys: rows that repeat the id of one that stays also stay, as do rows
-    without an id.
+    Of each group exactly one row stays: one with the smallest id, or if none
+    has an id, any.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, radius)
-    copies = groups.filter("id <> component").select(F.col("id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    rows = numbered(docs, "documents")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(ROW_NUMBER).alias("row"))
+    groups = near_duplicate_groups(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text", shingle, radius)
+    first = groups.filter("id.row = component.row").select(F.col("id.row").alias(ROW_NUMBER))
+    return rows.join(first, ROW_NUMBER, "left_semi").select(docs.columns)
