@@ -1,15 +1,14 @@
-"""Passages that occur more than once, removed by relative Lempel-Ziv parsing.
+"""Passages that occur more than once, found by anchored window matching.
 
-A relative parse writes a text as factors, each copied from a reference.  Here
-the reference is the whole collection, and factors of ``window`` words or more
-mark repeated passages.
+A passage is repeated if it has a window of ``window`` words that starts at
+another place of the collection as well.
 
 The collection is indexed by phrases.  Each window of words has an anchor, the
 few words in it with the smallest hash; neighbouring windows with the same
 anchor form a phrase.  Equal windows have equal anchors, so all copies of a
-window are in phrases under one anchor, which is the reference block to look
-in.  A phrase that occurs again continues a factor as a whole.  Only where a
-factor begins or ends do phrases differ, and there each window is looked up.
+window are in phrases under one anchor.  A phrase that occurs again is repeated
+as a whole.  Only where a repeated passage begins or ends do phrases differ, and
+there each window is looked up.
 """
 
 from __future__ import annotations
