@@ -12,6 +12,8 @@ from docket.llm import (
     balanced_mix,
     decontaminate,
     lattice_model,
+    merkle_manifest,
+    pattern_packing,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -71,3 +73,13 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from labelled ones."""
     return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences of 2048."""
+    return pattern_packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf and proof in a Merkle manifest, and whether a changed one is found out."""
+    return merkle_manifest.tamper_report(read_table(spark, folder, "documents"))
