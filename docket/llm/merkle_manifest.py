@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docket.llm.expressions import let
 from docket.session import written
 
 #: Nodes that one parent hashes.
@@ -103,10 +104,10 @@ def _unnested(children: Column, level: int, siblings: Column) -> Column:
         left = F.array_join(F.slice(children, 1, i)["hash"], "")
         right = F.array_join(F.slice(children, i + 2, FANOUT)["hash"], "")
         own = F.array(F.struct(left.alias("left"), right.alias("right")))
-        path = F.when(F.col("n") > FANOUT**level, F.concat(own, siblings)).otherwise(siblings)
+        path = F.concat(F.when(F.col("n") > FANOUT**level, own).otherwise(F.array().cast(_SIBLINGS)), siblings)
         if level == 0:
             return F.struct(node["hash"].alias("hash"), node["below"].alias("own"), path.alias("siblings"))
-        return _unnested(node["below"], level - 1, path)
+        return let(path, lambda way: _unnested(node["below"], level - 1, way))
 
     found = F.transform(children, child)
     return F.flatten(found) if level else found
@@ -144,6 +145,8 @@ def merkle_manifest(rows: DataFrame, group: str, order: str, columns: list[str],
     leaves = rows.select(
         F.col(group).alias("group"), row_hash([F.col(c) for c in columns]).alias("hash"),
         F.struct(F.col(order).alias("key"), *[c.alias(f"carried_{name}") for name, c in extra.items()]).alias("own"))
+    # Ranking looks at its rows twice, so texts are hashed before it.
+    leaves = written(leaves, "manifest_hashes")
     rounds = _climb(_ranked(leaves, ["own.key", "hash"], "manifest_leaves"), "manifest_blocks")
     subroots = rounds[-1].select(F.lit(0).alias("group"), "hash", F.struct(F.col("group").alias("name")).alias("own"))
     over_groups = _climb(_ranked(subroots, ["own.name"], "manifest_subroots"), "manifest_groups")
@@ -166,7 +169,7 @@ def tamper_report(docs: DataFrame) -> DataFrame:
     """
     columns = ["doc_id", "source", "lang", "n_chars", "text"]
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    lost = [F.translate("text", "\n", "") if c == "text" else F.col(c) for c in columns]
+    lost = [F.replace(F.col("text"), F.lit("\n"), F.lit("")) if c == "text" else F.col(c) for c in columns]
     found = merkle_manifest(docs, "source", "doc_id", columns, {"now": F.when(changed, row_hash(lost))})
     checked = found.select(
         "doc_id", "leaf", "subroot", "root", proof_hash(F.col("siblings")).alias("proof_sha256"),
