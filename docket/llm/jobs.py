@@ -19,6 +19,7 @@ from docket.llm import (
     secret_scan,
     simhash_dedup,
     substring_dedup,
+    tokenizer_alignment,
     toxicity,
     web_packages,
 )
@@ -80,6 +81,11 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pattern_packing.pack_documents(read_table(spark, folder, "documents"))
 
 
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual their token pairs are."""
+    return tokenizer_alignment.alignment_report(read_table(spark, folder, "documents"))
+
+
 def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's leaf and proof in a Merkle manifest, and whether a changed one is found out."""
     return merkle_manifest.tamper_report(read_table(spark, folder, "documents"))
