@@ -29,8 +29,9 @@ LONG_PIECE = 10_000
 
 _BLANK = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # A space after another blank belongs to the same run, so the text isn't cut there.
-_BLANK_THEN_SPACE = _BLANK + " "
-_PIECE = re.compile(r"[^ ]*(?:(?<=\s) [^ ]*)*")
+# One that opens a text may follow the space that a vocabulary puts before it.
+_BLANK_THEN_SPACE = rf"(?:\A|{_BLANK}) "
+_PIECE = re.compile(r"[^ ]*(?:(?<!\S) [^ ]*)*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
