@@ -115,21 +115,31 @@ def create_collection(
     return Collection(spark, table, root, buckets)
 
 
+def _is_wider(old: T.DataType, new: T.DataType) -> bool:
+    """Whether every value of ``old`` is one of ``new``, as whole numbers of more bits are."""
+    whole = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+    if type(old) in whole and type(new) in whole:
+        return whole.index(type(old)) <= whole.index(type(new))
+    return old.simpleString() == new.simpleString()
+
+
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, cast to their types;
-    columns ``df`` lacks are NULL.  A value that its new type can't hold
-    exactly (1.9 as BIGINT) fails the job."""
+    columns ``df`` lacks are NULL.  A value that doesn't come back the same when
+    it is cast to its new type and back (1.9 as BIGINT, a time of day as DATE,
+    a number with more digits than DOUBLE keeps) fails the job.  Types that
+    can't be compared, such as maps, must be equal."""
     have = {f.name: f.dataType for f in df.schema.fields}
 
     def fitted(f: T.StructField) -> F.Column:
         if f.name not in have:
             return F.lit(None).cast(f.dataType)
         value, old = F.col(f"`{f.name}`"), have[f.name]
-        new = value.cast(f.dataType)
-        if not (isinstance(old, T.FractionalType) and isinstance(f.dataType, T.IntegralType)):
-            return new
-        refused = F.raise_error(F.concat(F.lit(f"column {f.name} can't hold "), value.cast("string")))
-        return F.when(new.cast(old).eqNullSafe(value), new).otherwise(refused.cast(f.dataType))
+        if _is_wider(old, f.dataType):
+            return value.cast(f.dataType)
+        new = value.try_cast(f.dataType)
+        refused = F.raise_error(F.concat(F.lit(f"column {f.name} can't hold "), F.coalesce(value.cast("string"), F.lit("a value"))))
+        return F.when(new.try_cast(old).eqNullSafe(value), new).otherwise(refused.cast(f.dataType))
 
     return df.select(*[fitted(f).alias(f.name) for f in schema.fields])
 

@@ -143,6 +143,9 @@ def resumable_reload(
             docs = docs.join(stage.read().select("id"), "id", "left_anti")
         append(stage, docs)
         spark.table(files).where(F.col("batch") == batch).select("file_name", "batch").write.insertInto(progress)
+    if stage.count() == 0:
+        # Without its progress the load isn't taken for a finished one when it is run again.
+        spark.sql(f"DROP TABLE {progress}")
     _finish(coll, stage)
     return True
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docket.functions.json_values import millis_to_time
+from docket.operators.caller_queries import count_queries
 from docket.operators.collection import conform_to, create_collection
 from docket.operators.keyed_writes import insert_if_absent, tolerant_insert
 from docket.operators.reload import NoDocumentError, reload, resumable_reload
@@ -86,3 +87,43 @@ def test_keys_that_hold_most_rows_are_labelled_row_by_row(spark, tmp_path):
     counts = {r.outcome: r["count"] for r in found.groupBy("outcome").count().collect()}
     assert counts == {"missing_id": 10_000, "duplicate": 9_999, "conflict": 1, "inserted": 10_000}
     assert coll.count() == 10_001
+
+
+@pytest.mark.parametrize("value, old, new", [
+    ("timestamp'2026-05-04 01:02:03'", "timestamp", T.DateType()),
+    ("1.239D", "double", T.DecimalType(10, 2)),
+    ("9007199254740993", "bigint", T.DoubleType()),
+    ("3000000000", "bigint", T.IntegerType()),
+    ("'x1'", "string", T.LongType()),
+    ("named_struct('a', 1.5D)", "struct<a: double>", T.StructType([T.StructField("a", T.LongType())])),
+])
+def test_a_value_that_a_cast_would_change_is_refused(spark, value, old, new):
+    with pytest.raises(Exception, match="column x can't hold"):
+        conform_to(spark.sql(f"SELECT {value} AS x"), T.StructType([T.StructField("x", new)])).collect()
+
+
+def test_values_that_survive_a_cast_are_kept(spark):
+    given = spark.sql("SELECT date'2026-05-04' AS d, 1.25D AS n, 7 AS i, map('a', 1) AS m, CAST('NaN' AS DOUBLE) AS f, 'é' AS s")
+    kinds = T.StructType([T.StructField("d", T.TimestampType()), T.StructField("n", T.DecimalType(10, 2)), T.StructField("i", T.DoubleType()),
+                          T.StructField("m", T.MapType(T.StringType(), T.IntegerType())), T.StructField("f", T.FloatType()), T.StructField("s", T.StringType())])
+    (row,) = conform_to(given, kinds).collect()
+    assert (str(row.d), str(row.n), row.i, row.m, row.f != row.f, row.s) == ("2026-05-04 00:00:00", "1.25", 7.0, {"a": 1}, True, "é")
+
+
+def test_a_refused_reload_is_refused_again(spark):
+    db, folder = new_database(spark, "refused")
+    old = spark.createDataFrame([("old",)], "id string")
+    coll = create_collection(spark, f"{db}.docs", folder, old.schema, old, 2)
+    for _ in range(2):
+        with pytest.raises(NoDocumentError):
+            resumable_reload(coll, lines(spark, ["", "{"]), "t")
+    assert [r.id for r in coll.read().collect()] == ["old"]
+
+
+def test_a_query_that_fails_on_a_value_is_reported(spark):
+    db, folder = new_database(spark, "caller")
+    docs = spark.createDataFrame([("a", "Oslo"), ("b", "7")], "id string, dest string")
+    coll = create_collection(spark, f"{db}.docs", folder, docs.schema, docs, 2)
+    broken, sound = count_queries(coll, [("n", "SELECT * FROM c", "SELECT CAST(c.dest AS INT) FROM c"), ("all", "SELECT * FROM c", "SELECT c.id, c.id FROM c")])
+    assert broken.n_rows is None and "CAST_INVALID_INPUT" in broken.error
+    assert (sound.n_rows, sound.error) == (2, None)
