@@ -41,6 +41,8 @@ class Collection:
     table: str
     root: str
     buckets: int
+    #: Columns that decide a document's bucket and its order within it.
+    layout: tuple[str, ...] = ("id",)
 
     def read(self) -> DataFrame:
         """The stored documents."""
@@ -67,12 +69,12 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-def _save(df: DataFrame, table: str, path: str, buckets: int) -> None:
-    """Write ``df`` as a new bucketed table: one file per bucket, sorted by id."""
+def _save(df: DataFrame, table: str, path: str, buckets: int, layout: tuple[str, ...] = ("id",)) -> None:
+    """Write ``df`` as a new bucketed table: one file per bucket, sorted by its layout columns."""
     (
-        df.repartition(buckets, "id")
-        .write.bucketBy(buckets, "id")
-        .sortBy("id")
+        df.repartition(buckets, *layout)
+        .write.bucketBy(buckets, *layout)
+        .sortBy(*layout)
         .format("parquet")
         .option("path", path)
         .saveAsTable(table)
@@ -98,12 +100,14 @@ def create_collection(
     schema: T.StructType,
     data: DataFrame | None = None,
     buckets: int | None = None,
+    layout: tuple[str, ...] = ("id",),
 ) -> Collection:
     """Create a collection, empty or holding ``data``.
 
     ``schema`` gives the columns; INT columns are widened to BIGINT.  Keys of
     ``data`` must be unique and non-null.  Without ``buckets`` the count is
-    sized from the data (:func:`suggested_buckets`).
+    sized from the data (:func:`suggested_buckets`).  ``layout`` names further
+    columns to spread documents by, where many have the same ``id``.
     """
     buckets = suggested_buckets(data) if buckets is None else buckets
     schema = widened(schema)
@@ -111,8 +115,8 @@ def create_collection(
         data = spark.createDataFrame([], schema)
     else:
         data = conform_to(data, schema)
-    _save(data, table, f"{root}/v-{uuid.uuid4().hex}", buckets)
-    return Collection(spark, table, root, buckets)
+    _save(data, table, f"{root}/v-{uuid.uuid4().hex}", buckets, layout)
+    return Collection(spark, table, root, buckets, layout)
 
 
 def _is_wider(old: T.DataType, new: T.DataType) -> bool:
@@ -157,7 +161,7 @@ def add_missing_columns(coll: Collection, schema: T.StructType) -> None:
 def append(coll: Collection, df: DataFrame) -> None:
     """Append documents (matched by column name) to the collection."""
     add_missing_columns(coll, df.schema)
-    rows = conform_to(df, coll.schema()).repartition(coll.buckets, "id")
+    rows = conform_to(df, coll.schema()).repartition(coll.buckets, *coll.layout)
     rows.write.insertInto(coll.table)
     coll.spark.catalog.refreshTable(coll.table)
 
@@ -170,7 +174,7 @@ def stage(coll: Collection, new_documents: DataFrame, token: str) -> str:
     name = f"{coll.table}__stage_{token}"
     if not coll.spark.catalog.tableExists(name):
         staged = conform_to(new_documents, coll.schema())
-        _save(staged, name, f"{coll.root}/v-{token}-{uuid.uuid4().hex[:8]}", coll.buckets)
+        _save(staged, name, f"{coll.root}/v-{token}-{uuid.uuid4().hex[:8]}", coll.buckets, coll.layout)
     return name
 
 
@@ -206,8 +210,8 @@ def stage_parts(coll: Collection, kept: DataFrame, added: DataFrame, token: str)
         unique = uuid.uuid4().hex[:8]
         partial = f"{name}__part_{unique}"
         with bucket_layout_kept(coll.spark):
-            _save(conform_to(kept, schema), partial, f"{coll.root}/v-{token}-{unique}", coll.buckets)
-        conform_to(added, schema).repartition(coll.buckets, "id").write.insertInto(partial)
+            _save(conform_to(kept, schema), partial, f"{coll.root}/v-{token}-{unique}", coll.buckets, coll.layout)
+        conform_to(added, schema).repartition(coll.buckets, *coll.layout).write.insertInto(partial)
         coll.spark.sql(f"ALTER TABLE {partial} RENAME TO {name}")
     return name
 

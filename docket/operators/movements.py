@@ -14,7 +14,7 @@ from docket.functions.sphere import great_circle_km, space_coordinates
 HOUR_MS = 3_600_000
 
 
-def _floor_div(value: Column, size: int) -> Column:
+def floor_div(value: Column, size: int) -> Column:
     """``floor(value / size)`` in whole numbers, for any BIGINT."""
     return F.call_function("div", value, F.lit(size)) - F.when(value % size < 0, 1).otherwise(0)
 
@@ -32,7 +32,7 @@ def tracks(reports: DataFrame, part_ms: int = HOUR_MS) -> DataFrame:
     many reports is spread over many tasks.
     """
     points = reports.groupBy("id", "at").agg(F.min(F.struct("lat", "lon")).alias("place"))
-    points = points.withColumn("part", _floor_div(F.col("at"), part_ms))
+    points = points.withColumn("part", floor_div(F.col("at"), part_ms))
     earlier = Window.partitionBy("id", "part").orderBy("at")
     steps = points.select(
         "id", "part", "at", "place",
@@ -70,7 +70,7 @@ def close_pairs(reports: DataFrame, km: float = 50.0, ms: int = 300_000) -> Data
     # A straight line is never longer than the arc; the margin covers rounding.
     reach = km + 0.01
     late = F.pmod(F.col("at"), F.lit(2 * ms))
-    slot = _floor_div(F.col("at"), 2 * ms)
+    slot = floor_div(F.col("at"), 2 * ms)
     own = [F.floor(a / (2 * reach)) for a in axes]
     near = [F.sequence(F.floor((a - reach) / (2 * reach)), F.floor((a + reach) / (2 * reach))) for a in axes]
     slots = F.sequence(slot - F.when(late <= ms, 1).otherwise(0), slot + F.when(late >= ms, 1).otherwise(0))

@@ -7,10 +7,10 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_dir
-from docket.plans import flights, keyed_loads, layouts, plane_reports, positions, raw_lines
+from docket.plans import flights, histories, keyed_loads, layouts, plane_reports, positions, raw_lines
 from docket.plans.reference_sql import reference_sql
 
-MODULES = [flights, keyed_loads, layouts, plane_reports, positions, raw_lines]
+MODULES = [flights, histories, keyed_loads, layouts, plane_reports, positions, raw_lines]
 
 
 def job(name: str):
