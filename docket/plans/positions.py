@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.operators import movements
+from docket.operators.collection import suggested_buckets
+from docket.operators.position_store import Box, store_positions
 from docket.plans.plane_reports import epoch_millis
+from docket.schema import COLLECTION_ORDER, declared_schema, widened
+from docket.session import new_workspace
 from docket.sources.tables import plane_docs, plane_updates
 
 
@@ -26,3 +30,16 @@ def plane_tracks(spark: SparkSession, folder: str) -> DataFrame:
 def close_plane_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Planes that came within 50 km and five minutes of each other."""
     return movements.close_pairs(position_reports(spark, folder))
+
+
+#: The north Pacific, across the date line, on 6 and 7 May 2026.
+PACIFIC = Box(south=35, north=60, west=170, east=-150, since=1_778_025_600_000, before=1_778_198_400_000)
+
+
+def position_box_lookup(spark: SparkSession, folder: str, box: Box = PACIFIC) -> DataFrame:
+    """Store all position reports clustered by place and time, then fetch those inside ``box``."""
+    kinds = [F.col(f.name).cast(f.dataType).alias(f.name) for f in widened(declared_schema()).fields]
+    reports = plane_docs(spark, folder).select(*kinds).unionAll(plane_updates(spark, folder).select(*kinds))
+    at = epoch_millis(F.col("ts"))
+    store = store_positions(reports, f"{new_workspace(spark, 'positions')}/reports", suggested_buckets(reports), at)
+    return store.find(spark, box, at=at).select(*COLLECTION_ORDER)
