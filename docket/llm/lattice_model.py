@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from docket.llm.text_words import NOT_BLANK, Words, _BYTE_BASE, _powers, mix, split_words, text_slices
 from docket.session import checkpoint_root
 
-#: Longest piece in bytes, and longest word whose lattice is worked on together with others.
-MOST_PIECE, MOST_TOGETHER = 16, 128
+#: Longest word in bytes whose lattice is worked on together with others.
+MOST_TOGETHER = 128
 #: Bytes of a longer word whose pieces are looked up at once.
 LONG_BLOCK = 1 << 16
 #: Words that make up at least one in so many tokens go to all tasks with their
@@ -41,11 +41,12 @@ _FILTER_BITS = 20
 
 @dataclass
 class Pieces:
-    """Pieces by hash, with natural-log probabilities."""
+    """Pieces by hash, with natural-log probabilities; ``longest`` has that many bytes."""
 
     hashes: np.ndarray
     score: np.ndarray
     seen: np.ndarray
+    longest: int
 
     def __len__(self) -> int:
         return len(self.hashes)
@@ -58,7 +59,7 @@ def read_pieces(model_file: str) -> Pieces:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
             piece = model.id_to_piece(i).replace("▁", " ").encode().lower()
-            if len(piece) <= MOST_PIECE and b" " not in piece[1:]:
+            if b" " not in piece[1:]:
                 texts[piece] = max(texts.get(piece, 0.0), 1 / (i + 10))
     known = sorted(texts)
     cut = Words(np.frombuffer(b"".join(known), np.uint8), *_ranges([len(k) for k in known]), np.zeros(0))
@@ -67,7 +68,7 @@ def read_pieces(model_file: str) -> Pieces:
     weight = np.array([texts[k] for k in known])[order]
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-    return Pieces(hashes[order], np.log(weight / weight.sum()), seen)
+    return Pieces(hashes[order], np.log(weight / weight.sum()), seen, max(map(len, known)))
 
 
 def _ranges(sizes: list[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ def _lattice(parts: list[bytes], pieces: Pieces, count: np.ndarray | None = None
         n = active[j]
         s = start[:n]
         rows, froms, which = [], [], []
-        for i in range(max(0, j - MOST_PIECE), j):
+        for i in range(max(0, j - pieces.longest), j):
             h = mix((total[s + j] - total[s + i]) * inverse[s + i])
             hit = np.flatnonzero(pieces.seen[h >> np.uint64(64 - _FILTER_BITS)])
             at = np.minimum(np.searchsorted(pieces.hashes, h[hit]), len(pieces) - 1)
@@ -131,7 +132,7 @@ def _pieces_within(word: bytes, low: int, high: int, pieces: Pieces) -> tuple[np
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     starts, ends, which = [], [], []
-    for size in range(1, min(MOST_PIECE, len(data)) + 1):
+    for size in range(1, min(pieces.longest, len(data)) + 1):
         h = mix((total[size:] - total[:-size]) * inverse[: len(data) + 1 - size])
         at = np.minimum(np.searchsorted(pieces.hashes, h), len(pieces) - 1)
         start = np.flatnonzero(pieces.hashes[at] == h)
@@ -141,15 +142,15 @@ def _pieces_within(word: bytes, low: int, high: int, pieces: Pieces) -> tuple[np
     return np.concatenate(starts), np.concatenate(ends), np.concatenate(which)
 
 
-def _extend(sums: np.ndarray, origin: np.ndarray, goal: np.ndarray, score: np.ndarray) -> None:
-    """Carry log sums on to the next places, each from up to ``MOST_PIECE`` places before it.
+def _extend(sums: np.ndarray, origin: np.ndarray, goal: np.ndarray, score: np.ndarray, longest: int) -> None:
+    """Carry log sums on to the next places, each from up to ``longest`` places before it.
 
     The sums are kept as plain numbers relative to a level, which follows them
     down before they get too small.
     """
     order = np.argsort(goal, kind="stable")
     low = int(goal[order[0]])
-    first = max(0, low - MOST_PIECE)
+    first = max(0, low - longest)
     level = float(sums[low - 1])
     value = np.exp(sums[first:low] - level).tolist()
     steps = zip((origin[order] - first).tolist(), np.exp(score[order]).tolist(), strict=True)
@@ -161,7 +162,7 @@ def _extend(sums: np.ndarray, origin: np.ndarray, goal: np.ndarray, score: np.nd
         found.append(level + math.log(total))
         value.append(total)
         if total < 1e-100:
-            value[-MOST_PIECE:] = [v / total for v in value[-MOST_PIECE:]]
+            value[-longest:] = [v / total for v in value[-longest:]]
             level = found[-1]
     sums[low : low + len(found)] = found
 
@@ -171,17 +172,17 @@ def _long_word(word: bytes, pieces: Pieces, uses: np.ndarray | None = None) -> f
     size = len(word)
     before = np.zeros(size + 1)
     for a in range(0, size, LONG_BLOCK):
-        start, end, piece = _pieces_within(word, max(0, a + 1 - MOST_PIECE), a + LONG_BLOCK, pieces)
+        start, end, piece = _pieces_within(word, max(0, a + 1 - pieces.longest), a + LONG_BLOCK, pieces)
         new = end > a
-        _extend(before, start[new], end[new], pieces.score[piece[new]])
+        _extend(before, start[new], end[new], pieces.score[piece[new]], pieces.longest)
     if uses is not None:
         # Entry i is for what follows the place i bytes before the end.
         after = np.zeros(size + 1)
         for b in range(size, 0, -LONG_BLOCK):
-            start, end, piece = _pieces_within(word, max(0, b - LONG_BLOCK), b - 1 + MOST_PIECE, pieces)
+            start, end, piece = _pieces_within(word, max(0, b - LONG_BLOCK), b - 1 + pieces.longest, pieces)
             new = start < b
             start, end, piece = start[new], end[new], piece[new]
-            _extend(after, size - end, size - start, pieces.score[piece])
+            _extend(after, size - end, size - start, pieces.score[piece], pieces.longest)
             share = np.exp(before[start] + pieces.score[piece] + after[size - end] - before[size])
             uses += np.bincount(piece, share, minlength=len(pieces))
     return float(before[size])
@@ -253,7 +254,7 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, passes: int = 2) -> Pieces:
             F.sum("uses").alias("uses")).toArrow()
         uses = np.full(len(now), 0.01)
         uses[found["piece"].to_numpy()] += found["uses"].to_numpy()
-        now = Pieces(now.hashes, np.log(uses / uses.sum()), now.seen)
+        now = Pieces(now.hashes, np.log(uses / uses.sum()), now.seen, now.longest)
     return now
 
 

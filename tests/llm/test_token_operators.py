@@ -13,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from docket.llm import merkle_manifest, pattern_packing, tokenizer_alignment
+from docket.llm import lattice_model, merkle_manifest, pattern_packing, tokenizer_alignment
 from docket.llm.token_words import ByteVocabulary, byte_of_character, cut_texts, tokenizer_file
 
 DOCS = "doc_id bigint, text string, source string, lang string, n_chars bigint, n bigint, own string, block string"
@@ -194,3 +194,12 @@ def test_manifest_matches_brute_force(docs, empty, monkeypatch, levels):
     monkeypatch.setattr(merkle_manifest, "LEVELS", levels)
     assert Counter(tuple(r) for r in merkle_manifest.tamper_report(docs).collect()) == manifest_by_hand(docs.collect())
     assert merkle_manifest.tamper_report(empty).count() == 0
+
+
+def test_the_lattice_knows_every_piece_of_the_vocabulary():
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    names = {model.id_to_piece(i).replace("▁", " ").encode().lower() for i in range(3, model.get_piece_size()) if not model.is_byte(i)}
+    wanted = {n for n in names if b" " not in n[1:]} | {bytes([i]) for i in range(256)}
+    pieces = lattice_model.read_pieces(path)
+    assert len(pieces) == len(wanted) and pieces.longest == max(map(len, wanted)) > 16
