@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docket.operators import keyed_writes as W
 from docket.operators.caller_queries import count_queries
 from docket.operators.collection import Collection, create_collection
+from docket.operators.near_keys import one_error_apart
 from docket.operators.partial_update import update_fields
 from docket.operators.retention import archive_documents
 from docket.plans.plane_reports import epoch_millis
@@ -148,6 +149,17 @@ def stored_documents_of_incoming(spark: SparkSession, folder: str) -> DataFrame:
     return _collection_columns(coll.read().join(keys, "id", "left_semi"))
 
 
+def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming keys that aren't stored but are one typing error away from a stored key,
+    with the number of reports that carry them."""
+    stored = plane_docs(spark, folder).select("id")
+    incoming = plane_updates(spark, folder).where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("n_rows"))
+    unknown = incoming.join(stored, "id", "left_anti")
+    pairs = one_error_apart(unknown.select("id"), stored)
+    return pairs.join(unknown, pairs["key"] == unknown["id"]).select(
+        F.col("key").alias("incoming_id"), F.col("other").alias("stored_id"), "n_rows")
+
+
 def partial_update_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge incoming plane reports into the stored documents field by field: each
     field keeps its newest known value."""
