@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docket.schema import FLIGHT_FIELDS
-from docket.session import new_workspace
+from docket.session import new_workspace, written
 from docket.sources.tables import flight_delays
 
 # The query a reader sends to the stored collection ``c``: five fields of the
@@ -183,6 +183,30 @@ def route_reachability_from_sea(spark: SparkSession, folder: str, start: str = "
     return visited
 
 
+def earliest_arrivals_from_sea(spark: SparkSession, folder: str, start: str = "SEA") -> DataFrame:
+    """Earliest date on which a traveller from ``start`` can be at each airport, taking at most
+    one flight a day, and the fewest flights that get there by then.
+
+    Round ``n`` adds the ``n``-th flight to journeys that reached an airport earlier than
+    all shorter ones did.  Each round is written, so a lost executor costs no earlier one."""
+    day = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("date").try_cast("date"))
+    flown = flight_delays(spark, folder).where(F.col("delay").isNotNull()).select(
+        clean_code(F.col("origin")).alias("src"), clean_code(F.col("destination")).alias("dst"), day.alias("day"))
+    flights = written(flown.dropna().where(F.col("dst") != start).distinct(), "dated_flights")
+    reached = spark.createDataFrame([(start, None, 0)], "code string, arrival_date date, n_flights int")
+    newest, n = reached, 0
+    while not newest.isEmpty():
+        n += 1
+        leaves_later = F.col("arrival_date").isNull() | (F.col("day") > F.col("arrival_date"))
+        step = newest.join(flights, (newest["code"] == flights["src"]) & leaves_later).groupBy(F.col("dst").alias("code")).agg(
+            F.min("day").alias("arrival_date")).withColumn("n_flights", F.lit(n))
+        # Of equal dates the one with fewer flights comes first.
+        best = reached.unionByName(step).groupBy("code").agg(F.min(F.struct("arrival_date", "n_flights")).alias("best"))
+        reached = written(best.select("code", "best.*"), "arrivals")
+        newest = reached.where(F.col("n_flights") == n)
+    return reached.where(F.col("code") != start)
+
+
 def delay_features(flights: DataFrame) -> DataFrame:
     """Distinct flight records with a known delay, as model inputs: cleaned
     origin and destination (``?`` when missing), distance, day of week and

@@ -11,9 +11,10 @@ from docket.operators import keyed_writes as W
 from docket.operators import line_checks as C
 from docket.operators import reload as R
 from docket.operators.collection import add_missing_columns, conform_to, create_collection, suggested_buckets
+from docket.operators.key_sketches import shared_keys, sketch_files
 from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
-from docket.session import new_database
+from docket.session import new_database, written
 from docket.sources.lines import ORDER_COLUMNS, documents, first_per_key, line_order, parse_lines
 from docket.sources.tables import plane_docs, plane_lines
 
@@ -146,6 +147,11 @@ def approx_distinct_keys_per_file(spark: SparkSession, folder: str, rsd: float =
     return parsed.groupBy("file_name").agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_keys"))
 
 
+def files_sharing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """How many document keys each two files have in common, estimated from stored sketches."""
+    return shared_keys(written(sketch_files(plane_lines(spark, folder)), "key_sketches"))
+
+
 def raw_document_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store each document line's exact text under its key in a raw
     collection, the first line per key winning (insert if absent)."""
