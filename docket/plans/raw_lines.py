@@ -11,6 +11,7 @@ from docket.operators import keyed_writes as W
 from docket.operators import line_checks as C
 from docket.operators import reload as R
 from docket.operators.collection import add_missing_columns, conform_to, create_collection, suggested_buckets
+from docket.operators.document_kinds import field_sets, frequent_closed_sets
 from docket.operators.key_sketches import shared_keys, sketch_files
 from docket.plans.keyed_loads import stored_planes
 from docket.schema import document_schema
@@ -147,6 +148,11 @@ def approx_distinct_keys_per_file(spark: SparkSession, folder: str, rsd: float =
     return parsed.groupBy("file_name").agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_keys"))
 
 
+def document_kinds(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
+    """Which fields occur together in at least one in a hundred documents, and in how many."""
+    return frequent_closed_sets(field_sets(plane_lines(spark, folder)), least_share)
+
+
 def files_sharing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How many document keys each two files have in common, estimated from stored sketches."""
     return shared_keys(written(sketch_files(plane_lines(spark, folder)), "key_sketches"))
