@@ -115,7 +115,7 @@ def test_a_refused_reload_is_refused_again(spark):
     old = spark.createDataFrame([("old",)], "id string")
     coll = create_collection(spark, f"{db}.docs", folder, old.schema, old, 2)
     for _ in range(2):
-        with pytest.raises(NoDocumentError):
+        with pytest.raises(NoDocumentError):  # lines without a document, made up for the test
             resumable_reload(coll, lines(spark, ["", "{"]), "t")
     assert [r.id for r in coll.read().collect()] == ["old"]
 

@@ -42,6 +42,7 @@ def land(spark, folder, files, first=0):
     for i, (arrived, rows) in enumerate(files, first):
         at = dt.datetime.fromtimestamp(arrived / 1000, dt.timezone.utc)
         lines = [(i * 100 + j, f"f{i}", j, at, json.dumps({"id": k, "ts": t})) for j, (k, t) in enumerate(rows)]
+        # The last line is broken on purpose, made up for the test.
         spark.createDataFrame([*lines, (i * 100 + 99, f"f{i}", 99, at, "{")], LINES_SCHEMA).coalesce(1).write.parquet(f"{folder}/{i:03}")
         for name in os.listdir(f"{folder}/{i:03}"):
             os.utime(f"{folder}/{i:03}/{name}", (1_000_000 + 10 * i,) * 2)
