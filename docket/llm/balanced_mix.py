@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docket.llm.expressions import words
-from docket.session import ROW_NUMBER, checkpoint_root, numbered
+from docket.session import checkpoint_root, numbered
 
 #: Documents of a source that one task balances at a time.
 BLOCK = 5000
@@ -196,7 +196,8 @@ def mix_documents(
     """
     checkpoint_root(docs.sparkSession)
     rows = numbered(docs.drop("copies"), "mix")
+    number = rows.columns[-1]
     # Many rows may have no id; their numbers spread them over the blocks.
-    apart = F.when(F.col("id").isNull(), F.col(ROW_NUMBER))
-    taken = _mixed(rows, weights, share, most, (ROW_NUMBER,), (apart,)).filter("copies > 0")
-    return rows.join(taken.select(ROW_NUMBER, "copies"), ROW_NUMBER).drop(ROW_NUMBER)
+    apart = F.when(F.col("id").isNull(), F.col(number))
+    taken = _mixed(rows, weights, share, most, (number,), (apart,)).filter("copies > 0")
+    return rows.join(taken.select(number, "copies"), number).drop(number)

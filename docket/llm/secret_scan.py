@@ -15,16 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.expressions import let, words
+from docket.llm.staging import few_rows
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
-#: Strings the models look at: characters of keys, hashes and base64.
+#: Strings the models look at: 20 or more characters of keys, hashes and base64.
+#: Shorter ones say too little to tell a key from a name.
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
-SPAN = "struct<start:bigint,rank:int,end:bigint,found:string>"
+SPAN = "struct<start:bigint,rank:int,end:bigint,found:string,extra:bigint>"
 _CODES = 128
+#: Array elements summed up at a time.
+_BLOCK = 256
 
 
 def made_up_random_strings(docs: DataFrame, n: int = 3000) -> DataFrame:
@@ -38,10 +42,10 @@ def made_up_random_strings(docs: DataFrame, n: int = 3000) -> DataFrame:
 def labelled_strings(docs: DataFrame, text_col: str = "text", n_docs: int = 1000) -> DataFrame:
     """Samples to learn from: random strings, and the words of ``n_docs`` documents.
 
-    The documents are drawn with a fixed seed.
+    The documents are those whose texts have the smallest hashes, so the sample
+    is the same however the table is split.
     """
-    share = min(1.0, 1.3 * n_docs / max(1, docs.count()))
-    some = docs.select(F.col(text_col).alias("text")).sample(share, seed=7).limit(n_docs)
+    some = few_rows(docs.select(F.coalesce(text_col, F.lit("")).alias("text")), n_docs, "text")
     plain = some.select(F.explode(words(F.col("text"))).alias("text"), F.lit(False).alias("is_random"))
     return made_up_random_strings(docs).union(plain)
 
@@ -79,6 +83,26 @@ def _log_ratio(text: Column, ratio: Column) -> Column:
         lambda acc: acc["sum"])
 
 
+def _totals(values: Column) -> Column:
+    """The sum of the elements before each one of an array of BIGINT.
+
+    Appending to an array copies it, so the sums are built block by block.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def sums(part: Column, start: Column) -> Column:
+        return F.slice(F.aggregate(part, F.array(start), lambda acc, x: F.array_append(acc, F.element_at(acc, -1) + x)),
+                       F.lit(1), F.size(part))
+
+    def blocks(values: Column) -> Column:
+        last = F.floor((F.greatest(F.size(values), F.lit(1)) - 1) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+    return let(let(values, blocks), lambda parts: let(
+        sums(F.transform(parts, lambda part: F.aggregate(part, zero, lambda acc, x: acc + x)), zero),
+        lambda starts: F.flatten(F.transform(parts, lambda part, i: sums(part, starts[i])))))
+
+
 def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
     """Where a pattern matches, leftmost first and without overlap, if ``keep`` says so.
 
@@ -87,41 +111,64 @@ def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
     """
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(
-            piece["found"].isNotNull() & keep(piece["found"]), F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+    def size(piece: Column) -> Column:
+        return (F.length(piece["gap"]) + F.coalesce(F.length(piece["found"]), F.lit(0))).cast("bigint")
+
+    def extra(piece: Column) -> Column:
+        return (F.octet_length(piece["gap"]) - F.length(piece["gap"])).cast("bigint")
+
+    def span(piece: Column, before: Column) -> Column:
+        start = before["at"] + F.length(piece["gap"])
+        return F.struct(
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(piece["found"])).alias("end"),
+            piece["found"].alias("found"), (before["extra"] + extra(piece)).alias("extra"))
+
+    def placed(pieces: Column) -> Column:
+        before = F.zip_with(_totals(F.transform(pieces, size)), _totals(F.transform(pieces, extra)),
+                            lambda at, more: F.struct(at.alias("at"), more.alias("extra")))
+        return F.filter(F.zip_with(pieces, before, span), lambda s: s["found"].isNotNull() & keep(s["found"]))
+
+    return F.when(text.rlike(pattern), let(pieces, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def _edges(spans: Column, weight: int) -> Column:
+    """Where spans start and end: ``weight`` more, then ``weight`` less."""
+    return F.flatten(F.transform(spans, lambda s: F.array(*[
+        F.struct(s[at].alias("at"), F.lit(by).cast("bigint").alias("by"), s["extra"].alias("extra"))
+        for at, by in (("start", weight), ("end", -weight))])))
+
 
-    found = F.aggregate(pieces, none, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none["spans"])
+def _cut(data: Column, start: Column, end: Column, extra: Column) -> Column:
+    """The text from ``start`` to ``end`` out of UTF-8 bytes, ``extra`` of which come on top of the characters before."""
+    return F.substring(data, (start + extra + 1).cast("int"), (end - start).cast("int")).cast("string")
 
 
-def _outside(span: Column, known: Column) -> Column:
-    """The parts of a span that none of the ``known`` ones, sorted by start, covers."""
-    inside = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    end = F.struct(span["end"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), span["found"].alias("found"))
-    none = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+def _outside(long: Column, known: Column, data: Column) -> Column:
+    """The parts of the ``long`` spans that no ``known`` one covers, found in one pass over all edges."""
 
-    def step(acc: Column, k: Column) -> Column:
-        found = F.substring(span["found"], (acc["at"] - span["start"] + 1).cast("int"), (k["start"] - acc["at"]).cast("int"))
-        part = F.struct(acc["at"].alias("start"), span["rank"].alias("rank"), k["start"].alias("end"), found.alias("found"))
-        return F.struct(F.greatest(acc["at"], k["end"]).alias("at"), F.when(
-            k["start"] > acc["at"], F.array_append(acc["parts"], part)).otherwise(acc["parts"]).alias("parts"))
+    def parts(edges: Column, open_before: Column) -> Column:
+        # One long span is open and no known one, which would add two.
+        return F.filter(F.transform(edges, lambda e, i: F.when((i > 0) & (open_before[i] == 1), let(
+            edges[i - 1], lambda last: F.struct(
+                last["at"].alias("start"), F.lit(KINDS.index("random")).alias("rank"), e["at"].alias("end"),
+                _cut(data, last["at"], e["at"], last["extra"]).alias("found"), last["extra"].alias("extra"))))),
+            lambda s: s["end"] > s["start"])
 
-    return F.aggregate(F.array_append(inside, end), none, step, lambda acc: acc["parts"])
+    swept = let(F.sort_array(F.concat(_edges(long, 1), _edges(known, 2))), lambda edges: let(
+        _totals(F.transform(edges, lambda e: e["by"])), lambda before: parts(edges, before)))
+    return F.when((F.size(known) == 0) | (F.size(long) == 0), long).otherwise(swept)
 
 
 def secret_spans(text: Column, ratio: list[float], least_ratio: float = 10.0) -> Column:
     """All secrets of a text, sorted by start and then kind.
 
     Each is a struct of ``start``, ``rank`` (its place in ``KINDS``), ``end``
-    (exclusive, in characters) and ``found``.  Where a long string overlaps
-    pattern matches, the models look at each part outside them, however short.
-    A null text counts as empty.
+    (exclusive, in characters), ``found`` and ``extra``, by how much the text
+    before it is longer in UTF-8 bytes than in characters.  Where a long string
+    overlaps pattern matches, the models look at each part outside them,
+    however short.  A null text counts as empty.  Time grows with the length
+    of a text, also if it is full of matches.
     """
     whole = F.coalesce(text, F.lit(""))
     fixed = F.concat(
@@ -132,8 +179,9 @@ def secret_spans(text: Column, ratio: list[float], least_ratio: float = 10.0) ->
     )
     table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")
     long = _spans(whole, "random", LONG_STRING, lambda m: F.lit(True))
-    return let(F.sort_array(fixed), lambda known: F.sort_array(F.concat(known, F.filter(
-        F.flatten(F.transform(long, lambda s: _outside(s, known))), lambda r: _log_ratio(r["found"], table) >= least_ratio))))
+    return let(F.struct(F.sort_array(fixed).alias("known"), long.alias("long"), whole.cast("binary").alias("data")), lambda t: F.sort_array(
+        F.concat(t["known"], F.filter(
+            _outside(t["long"], t["known"], t["data"]), lambda r: _log_ratio(r["found"], table) >= least_ratio))))
 
 
 def _listed(spans: Column) -> Column:
@@ -170,17 +218,20 @@ def mask_secrets(
     """
     ratio = fit_markov_ratio(labelled_strings(docs, text_col))
     text = F.col(text_col)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        return F.when(s["start"] >= acc["at"], F.struct(
-            s["end"].alias("at"), F.concat(acc["parts"], F.array(gap, F.lit(mask))).alias("parts"),
-        )).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts")))
+    def replaced(edges: Column, open_before: Column, data: Column) -> Column:
+        last = edges[F.size(edges) - 1]
+        # A secret that starts outside all others closes the clean text before it.
+        parts = F.transform(edges, lambda e, i: F.when(open_before[i] == 0, F.when(
+            i == 0, F.concat(_cut(data, F.lit(0), e["at"] + e["extra"], F.lit(0)), F.lit(mask))).otherwise(let(
+                edges[i - 1], lambda s: F.concat(
+                    _cut(data, s["at"] + s["extra"], e["at"] + e["extra"], F.lit(0)), F.lit(mask))))))
+        return F.concat(F.concat_ws("", parts), _cut(data, last["at"] + last["extra"], F.octet_length(data), F.lit(0)))
 
     def masked(spans: Column) -> Column:
-        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda acc: F.concat(
-            F.concat_ws("", acc["parts"]), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))))
+        return F.when(F.size(spans) == 0, text).otherwise(let(F.sort_array(_edges(spans, 1)), lambda edges: let(
+            _totals(F.transform(edges, lambda e: e["by"])), lambda before: let(
+                text.cast("binary"), lambda data: replaced(edges, before, data)))))
 
     clean = docs.withColumn(text_col, F.when(text.isNotNull(), let(secret_spans(text, ratio), masked)))
     if length_col is None:

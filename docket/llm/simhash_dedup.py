@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docket.llm.components import connected_components
-from docket.session import ROW_NUMBER, numbered, written
+from docket.session import numbered, written
 
 BITS = 64
 _SEED = 42
@@ -144,7 +144,8 @@ def keep_one_per_group(
     has an id, any.
     """
     rows = numbered(docs, "documents")
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(ROW_NUMBER).alias("row"))
+    number = rows.columns[-1]
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(number).alias("row"))
     groups = near_duplicate_groups(rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text", shingle, radius)
-    first = groups.filter("id.row = component.row").select(F.col("id.row").alias(ROW_NUMBER))
-    return rows.join(first, ROW_NUMBER, "left_semi").select(docs.columns)
+    first = groups.filter("id.row = component.row").select(F.col("id.row").alias(number))
+    return rows.join(first, number, "left_semi").select(docs.columns)
