@@ -50,16 +50,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-#: The column that ``numbered`` adds.
-ROW_NUMBER = "docket_row_number"
-
-
 def numbered(df: DataFrame, label: str) -> DataFrame:
-    """A written copy with a BIGINT ``ROW_NUMBER`` that tells all rows apart.
-
-    The numbers are in the files, so they stay the same however often and in
-    whatever order the copy is read."""
-    return written(df.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), label)
+    """A written copy with one more column, the last, whose BIGINTs tell all rows apart.
+
+    Its name is one that ``df`` doesn't use.  The numbers are in the files, so
+    they stay the same however often and in whatever order the copy is read."""
+    name, used = "docket_row_number", {c.lower() for c in df.columns}
+    while name in used:
+        name += "_"
+    return written(df.withColumn(name, F.monotonically_increasing_id()), label)
 
 
 def new_database(spark: SparkSession, label: str) -> tuple[str, str]:

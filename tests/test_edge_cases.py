@@ -13,7 +13,7 @@ from docket.operators import reload as R
 from docket.operators.collection import append, create_collection
 from docket.plans import plane_reports as PR
 from docket.schema import declared_schema
-from docket.session import new_database
+from docket.session import new_database, numbered
 from docket.sources.lines import loadable_documents, parse_lines
 
 LINE_DDL = "line_id bigint, file_name string, line_no int, arrived_at timestamp, value string"
@@ -211,3 +211,11 @@ def test_strict_insert_refuses_and_writes_nothing(spark, tmp_path):
     clean = spark.createDataFrame([("x", 1, 1.0), ("y", 2, 1.0)], "id string, ts bigint, bearing double")
     W.strict_insert(coll, clean, str(tmp_path / "v2"))
     assert coll.count() == 4
+
+
+def test_row_numbers_never_replace_a_column(spark):
+    df = spark.range(5).selectExpr("id AS docket_row_number", "'x' AS Docket_Row_Number_")
+    rows = numbered(df, "numbers")
+    assert rows.columns[:-1] == df.columns
+    assert sorted(r[0] for r in rows.collect()) == list(range(5))
+    assert len({r[2] for r in rows.collect()}) == 5
