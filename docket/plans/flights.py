@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docket.operators.importance import place_importance
 from docket.schema import FLIGHT_FIELDS
 from docket.session import new_workspace, written
 from docket.sources.tables import flight_delays
@@ -262,3 +263,10 @@ def delay_prediction_model(spark: SparkSession, folder: str, seed: int = 42) ->
     train, test = recs.randomSplit([0.8, 0.2], seed=seed)
     model = train_delay_model(train)
     return model.transform(test).select("id", "origin", "destination", "date", "distance", "delay", "prediction")
+
+
+def airport_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports with their importance in the flight network: one counts for more when
+    important airports send many of their flights there.  Cancelled flights count."""
+    flights = cleaned_records(flight_delays(spark, folder)).select("origin", "destination")
+    return place_importance(flights.dropna())
