@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from docket.functions import json_values as J
 from docket.sources.lines import parse_lines
+from docket.streaming.additions import Additions
 
 # Tasks get this module's code by value, so executors don't need it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,8 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LIMIT_MS = 86_400_000
 LATE_MS = 3_600_000
 ALARM = "id string, silent_since long"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_TIMES = "id string, ts long"
 
 
 def settle(times: list[int], watermark: int, limit: int) -> tuple[list[int], list[int]]:
@@ -40,80 +38,57 @@ def settle(times: list[int], watermark: int, limit: int) -> tuple[list[int], lis
     return silent, kept
 
 
-class SilenceWatch(StatefulProcessor):
-    """Keeps, per plane, its last report time and those within the time a report may be
-    late.  A plane has one timer, and no state once its silence is reported."""
-
-    def __init__(self, limit: int):
-        self.limit = limit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.times = handle.getValueState("times", "times array<long>")
-
-    def _settled(self, key: tuple, times: list[int], watermark: int) -> Iterator[pd.DataFrame]:
-        silent, kept = settle(times, watermark, self.limit)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if kept:
-            self.times.update((kept,))
-            # One before the silence is certain, as a timer may have to be passed to fire.
-            due = min(t for t, u in zip(kept, [*kept[1:], None], strict=True) if u is None or u - t > self.limit) + self.limit
-            self.handle.registerTimer(due - 1 if due - 1 > watermark else due)
-        else:
-            self.times.clear()
-        if silent:
-            yield pd.DataFrame({"id": [key[0]] * len(silent), "silent_since": silent})
-
-    def _known(self) -> set[int]:
-        return set(self.times.get()[0]) if self.times.exists() else set()
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        times = self._known()
-        for frame in rows:
-            times.update(frame["ts"].unique().tolist())
-        yield from self._settled(key, sorted(times), timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._settled(key, sorted(self._known()), timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
-
-
 def timely_reports(lines: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
-    """``id``, ``ts`` and ``event_time`` of lines with a key and an integer ``ts`` that is not
+    """``id`` and ``ts`` of lines with a key and an integer ``ts`` that is not
     after their file's arrival and at most ``late_ms`` before it."""
     parsed = parse_lines(lines).where(F.col("status") == "document")
     timed = J.add_once(parsed.select("id", "arrived_at", "json"), {"ts": J.as_bigint(J.field(F.col("json"), "ts"))})
     arrived = F.unix_millis("arrived_at")
-    timed = timed.where((F.col("ts") <= arrived) & (F.col("ts") >= arrived - late_ms))
-    return timed.select("id", "ts", J.millis_to_time(F.col("ts")).alias("event_time"))
+    return timed.where((F.col("ts") <= arrived) & (F.col("ts") >= arrived - late_ms)).select("id", "ts")
 
 
-def silences(lines: DataFrame, limit_ms: int = LIMIT_MS, late_ms: int = LATE_MS) -> DataFrame:
-    """One row ``(id, silent_since)`` per silence: a report with none of the same plane up to
-    ``limit_ms`` later, raised once any plane's report is more than ``limit_ms + late_ms`` later.
+def settled(reports: DataFrame, limit_ms: int = LIMIT_MS, late_ms: int = LATE_MS) -> DataFrame:
+    """Per plane, ``silent``: its report times that begin a silence, and ``kept``: those that
+    still matter, given all ``reports`` (``id``, ``ts``) that mattered before or are new.
 
+    A silence is settled once any plane's report is more than ``limit_ms + late_ms`` later.
     A plane with very many reports costs a task no more memory than its different times
     within ``late_ms``, and those of one micro-batch."""
-    # Spark drops what isn't later than the watermark, so that lies just below the oldest timely report.
-    watched = timely_reports(lines, late_ms).withWatermark("event_time", f"{late_ms + 1} milliseconds")
-    return watched.groupBy("id").transformWithStateInPandas(SilenceWatch(limit_ms), ALARM, "Append", "EventTime")
+
+    @F.udf("silent array<long>, kept array<long>", useArrow=True)
+    def settle_plane(times, watermark):
+        return settle(sorted(int(t) for t in times), int(watermark), limit_ms)
+
+    # Every report to come is later than this: none is older than late_ms when it arrives.
+    watermark = reports.agg((F.max("ts") - (late_ms + 1)).alias("watermark"))
+    planes = reports.groupBy("id").agg(F.collect_set("ts").alias("times")).crossJoin(F.broadcast(watermark))
+    return planes.select("id", settle_plane("times", "watermark").alias("settled")).select("id", "settled.*")
 
 
 def write_alarms(lines: DataFrame, alarms: str, checkpoint: str, limit_ms: int = LIMIT_MS, late_ms: int = LATE_MS) -> StreamingQuery:
-    """Append the alarms of all lines available now to the Parquet folder ``alarms``.
-
-    Each alarm appears once, also after a restart from ``checkpoint``.  State is kept by
-    RocksDB, which the session is set to while the stream starts."""
-    conf = lines.sparkSession.conf
-    before = conf.get(_PROVIDER)
-    conf.set(_PROVIDER, _ROCKS)
-    try:
-        query = silences(lines, limit_ms, late_ms).writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", checkpoint).trigger(availableNow=True).start(alarms)
-        query.awaitTermination()
-    finally:
-        conf.set(_PROVIDER, before)
-    return query
+    """Append the alarms of all lines available now to the Parquet folder ``alarms``: one row
+    ``(id, silent_since)`` per silence, a report with none of the same plane up to ``limit_ms`` later.
+
+    Each alarm appears once, also after a restart from ``checkpoint``, where the times that
+    still matter are kept after each micro-batch.  A plane whose silence is reported has none."""
+    spark = lines.sparkSession
+    out = Additions(spark, alarms, ALARM, ["id", "silent_since"])
+
+    def times_after(batch_id: int) -> str:
+        return f"{checkpoint}/report_times/{batch_id}"
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        reports = timely_reports(batch, late_ms)
+        if batch_id > 0:
+            reports = reports.unionByName(spark.read.schema(_TIMES).parquet(times_after(batch_id - 1)))
+        reports = reports.distinct().persist()
+        found = settled(reports, limit_ms, late_ms).persist()
+        try:
+            out.add(found.select("id", F.explode("silent").alias("silent_since")))
+            # Run again after a stop, this adds the same times once more, which changes nothing.
+            found.select("id", F.explode("kept").alias("ts")).write.mode("append").parquet(times_after(batch_id))
+        finally:
+            found.unpersist()
+            reports.unpersist()
+
+    return out.run(lines, process_batch, checkpoint)
