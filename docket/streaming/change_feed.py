@@ -2,66 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from docket.functions import json_values as J
 from docket.sources.lines import parse_lines
+from docket.streaming.additions import Additions
 
 CHANGE_COLUMNS = "line_id long, id string, version long, change string, ts long, previous_ts long"
 
 
-def _follow_key() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The step for one key of a micro-batch.  Its state is the number of changes so
-    far and the newest ``ts``.  It is a closure, so that tasks get it by value."""
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, newest = state.get if state.exists else (0, None)
-        lines = sorted(row for frame in frames for row in frame[["arrived", "file_name", "line_no", "line_id", "has_ts", "ts"]]
-                       .itertuples(index=False, name=None))
-        changes = []
-        for *_, line_id, has_ts, ts in lines:
-            ts = int(ts) if has_ts else None
-            if version == 0 or (ts is not None and (newest is None or ts > newest)):
-                version += 1
-                changes.append((line_id, key[0], version, "added" if version == 1 else "replaced", ts, newest))
-                newest = ts
-        if changes:
-            state.update((version, newest))
-            found = pd.DataFrame(changes, columns=["line_id", "id", "version", "change", "ts", "previous_ts"], dtype=object)
-            yield found.astype({"line_id": "int64", "version": "int64", "ts": "Int64", "previous_ts": "Int64"})
-
-    return follow
-
-
-def changes(lines: DataFrame) -> DataFrame:
-    """The changes that a stream of arriving lines makes, one row each.
+def changes(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """The changes that newly arrived lines make, one row each, given the ``feed`` of all
+    changes before them.
 
     A line changes the collection if it is the first of its key or has a greater
-    integer ``ts`` than every earlier line of the key.  Spark keeps two numbers per
-    key between micro-batches.  A task holds the positions and times of one key's
-    lines in one micro-batch, so the files per micro-batch bound its memory."""
+    integer ``ts`` than every earlier line of the key.  The feed itself says how many
+    changes a key had and which ``ts`` is its newest.  Spark sorts the lines of a key, on
+    disk where they are many."""
     parsed = parse_lines(lines).where(F.col("status") == "document")
-    ts = J.add_once(parsed, {"read_ts": J.as_bigint(J.field(F.col("json"), "ts"))})
-    # Nullable whole numbers would lose digits as floats in pandas.
-    rows = ts.select(
-        "id", F.unix_micros("arrived_at").alias("arrived"), "file_name", "line_no", "line_id",
-        F.col("read_ts").isNotNull().alias("has_ts"), F.coalesce("read_ts", F.lit(0)).alias("ts"))
-    return rows.groupBy("id").applyInPandasWithState(
-        _follow_key(), CHANGE_COLUMNS, "version long, newest long", "append", GroupStateTimeout.NoTimeout)
+    timed = J.add_once(parsed, {"ts": J.as_bigint(J.field(F.col("json"), "ts"))})
+    arrived = timed.select("id", "ts", F.lit(0).cast("long").alias("known"), "arrived_at", "file_name", "line_no", "line_id")
+    # Known changes have no arrival, so they come first in their key.
+    known = feed.select("id", "ts", F.col("version").alias("known"))
+    rows = known.unionByName(arrived, allowMissingColumns=True)
+    by_arrival = Window.partitionBy("id").orderBy("arrived_at", "file_name", "line_no", "line_id")
+    so_far = by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.select("*", F.max("ts").over(earlier).alias("previous_ts"), F.count("*").over(earlier).alias("n_earlier"))
+    is_newer = F.col("ts").isNotNull() & (F.col("previous_ts").isNull() | (F.col("ts") > F.col("previous_ts")))
+    is_change = F.col("line_id").isNotNull() & ((F.col("n_earlier") == 0) | is_newer)
+    version = F.max("known").over(so_far) + F.count_if("is_change").over(so_far)
+    found = seen.withColumn("is_change", is_change).withColumn("version", version).where("is_change")
+    change = F.when(F.col("version") == 1, "added").otherwise("replaced").alias("change")
+    return found.select("line_id", "id", "version", change, "ts", "previous_ts")
 
 
 def write_changes(lines: DataFrame, feed: str, checkpoint: str) -> StreamingQuery:
     """Append the changes of all lines available now to the Parquet folder ``feed``.
 
-    The folder's log and the checkpoint together make each change appear once, also
-    after a restart.  Read the folder with Spark, which follows that log."""
-    query = changes(lines).writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", checkpoint).trigger(availableNow=True).start(feed)
-    query.awaitTermination()
-    return query
+    Each change appears once, also after a restart from ``checkpoint``.  Each micro-batch
+    reads the feed's keys and times once, so few large micro-batches cost less than many."""
+    out = Additions(lines.sparkSession, feed, CHANGE_COLUMNS, ["line_id"])
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        before = out.read()
+        if out.may_repeat:
+            before = before.join(batch.select("line_id"), "line_id", "left_anti")
+        out.add(changes(batch, before))
+
+    return out.run(lines, process_batch, checkpoint)
