@@ -71,3 +71,12 @@ def test_sketches_of_large_files_and_of_a_new_one(spark):
     assert (pair.file_a, pair.file_b) == ("a", "b") and abs(pair.approx_shared - 20_000) < 0.03 * 70_000
     pairs = {(r.file_a, r.file_b): r.approx_shared for r in shared_keys(new, stored).collect()}
     assert abs(pairs.get(("a", "c"), 0) - 50) < 0.03 * 60_050 and abs(pairs.get(("b", "c"), 0) - 100) < 0.03 * 30_000
+
+
+def test_a_key_in_every_file_does_not_pair_them_all(spark):
+    """150 files of 60 keys, all with the key "hot"; the first two share 20 more."""
+    ids = F.when(F.col("id") % 60 == 0, "hot").when((F.col("id") < 120) & (F.col("id") % 60 <= 20), F.concat(F.lit("both"), F.col("id") % 60)).otherwise(
+        F.concat(F.lit("k"), "id"))
+    lines = spark.range(150 * 60).select(
+        F.format_string("f%03d", F.floor(F.col("id") / 60)).alias("file_name"), F.format_string('{"id": "%s"}', ids).alias("value"))
+    assert [tuple(r) for r in shared_keys(sketch_files(lines)).collect()] == [("f000", "f001", 21.0)]
