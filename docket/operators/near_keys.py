@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: How many characters at either end of long keys are compared first.
+END = 8
+
+
 def _without(key: Column, place: Column) -> Column:
     """``key`` without its character number ``place``, from 1; whole for place 0."""
     return F.when(place == 0, key).otherwise(
@@ -13,11 +17,30 @@ def _without(key: Column, place: Column) -> Column:
 
 
 def _shortened(keys: DataFrame, side: str) -> DataFrame:
-    """Each key as it is and without each of its characters in turn, as a hash."""
+    """Each key as it is and without each of its characters in turn.  Both texts are
+    hashes, so that long keys take no more room than short ones."""
     key = F.col("key")
-    placed = keys.select(key.alias(f"{side}_key"), F.explode(F.sequence(F.lit(0), F.length(key))).alias(f"{side}_place"))
-    rest = _without(F.col(f"{side}_key"), F.col(f"{side}_place"))
-    return placed.withColumn("rest", F.xxhash64(rest))
+    placed = keys.select(key, F.xxhash64(key).alias(f"{side}_hash"), F.explode(F.sequence(F.lit(0), F.length(key))).alias(f"{side}_place"))
+    return placed.select(f"{side}_hash", f"{side}_place", F.xxhash64(_without(key, F.col(f"{side}_place"))).alias("rest"))
+
+
+def _near_by_end(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """``keys`` without the long ones that can't be one error away from any of ``others``.
+
+    One error changes the first or the last characters of a long key, never both."""
+    key, size = F.col("key"), F.length("key")
+    first = F.xxhash64(F.lit("first"), F.substring(key, F.lit(1), F.lit(END)))
+    last = F.xxhash64(F.lit("last"), F.substring(key, size - END + 1, F.lit(END)))
+    ends = F.explode(F.array(first, last)).alias("end")
+    # A key one error away may be one character shorter.
+    is_long = size > 2 * END + 1
+    met = others.where(size > 2 * END).select(ends).distinct()
+    return keys.where(~is_long).unionByName(keys.where(is_long).select("key", ends).join(met, "end", "left_semi").select("key").distinct())
+
+
+def _named(met: DataFrame, keys: DataFrame, side: str) -> DataFrame:
+    """``met`` with the keys that its hashes stand for."""
+    return met.join(keys.select(F.xxhash64("key").alias(f"{side}_hash"), F.col("key").alias(f"{side}_key")), f"{side}_hash")
 
 
 def one_error_apart(keys: DataFrame, others: DataFrame) -> DataFrame:
@@ -28,14 +51,17 @@ def one_error_apart(keys: DataFrame, others: DataFrame) -> DataFrame:
     equal once at most one character is taken out of each, so an equality join finds
     them.  Only keys that differ in one place meet there: no key brings
     together more than its length times the number of different characters."""
-    a = _shortened(keys.toDF("key"), "a")
-    b = _shortened(others.toDF("key"), "b")
+    keys, others = keys.toDF("key"), others.toDF("key")
     place_a, place_b = F.col("a_place"), F.col("b_place")
-    taken_a, taken_b = (F.substring(F.col(f"{s}_key"), F.col(f"{s}_place"), F.lit(1)) for s in "ab")
     one_is_shorter = (place_a == 0) != (place_b == 0)
     both = (place_a > 0) & (place_b > 0)
-    swapped = (F.abs(place_a - place_b) == 1) & (taken_a == taken_b)
-    met = a.join(b, "rest").where(
-        (F.col("a_key") != F.col("b_key")) & (one_is_shorter | both & ((place_a == place_b) | swapped))
+    neighbours = F.abs(place_a - place_b) == 1
+    met = _shortened(_near_by_end(keys, others), "a").join(_shortened(_near_by_end(others, keys), "b"), "rest").where(
+        (F.col("a_hash") != F.col("b_hash")) & (one_is_shorter | both & ((place_a == place_b) | neighbours))).drop("rest")
+    # Hashes only bring keys together; the texts decide.
+    met = _named(_named(met, keys, "a"), others, "b")
+    taken_a, taken_b = (F.substring(F.col(f"{s}_key"), F.col(f"{s}_place"), F.lit(1)) for s in "ab")
+    found = met.where(
+        (F.col("a_key") != F.col("b_key")) & (one_is_shorter | (place_a == place_b) | (taken_a == taken_b))
         & (_without(F.col("a_key"), place_a) == _without(F.col("b_key"), place_b)))
-    return met.select(F.col("a_key").alias("key"), F.col("b_key").alias("other")).distinct()
+    return found.select(F.col("a_key").alias("key"), F.col("b_key").alias("other")).distinct()

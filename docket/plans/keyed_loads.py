@@ -19,7 +19,7 @@ from docket.operators.partial_update import update_fields
 from docket.operators.retention import archive_documents
 from docket.plans.plane_reports import epoch_millis
 from docket.schema import COLLECTION_ORDER, VALUE_FIELDS, declared_schema, widened
-from docket.session import new_database
+from docket.session import new_database, written
 from docket.sources.tables import plane_docs, plane_updates
 
 def stored_planes(spark: SparkSession, folder: str, label: str, buckets: int | None = None) -> tuple[Collection, str]:
@@ -154,7 +154,7 @@ def near_miss_keys(spark: SparkSession, folder: str) -> DataFrame:
     with the number of reports that carry them."""
     stored = plane_docs(spark, folder).select("id")
     incoming = plane_updates(spark, folder).where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("n_rows"))
-    unknown = incoming.join(stored, "id", "left_anti")
+    unknown = written(incoming.join(stored, "id", "left_anti"), "unknown_keys")
     pairs = one_error_apart(unknown.select("id"), stored)
     return pairs.join(unknown, pairs["key"] == unknown["id"]).select(
         F.col("key").alias("incoming_id"), F.col("other").alias("stored_id"), "n_rows")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from docket.operators.near_keys import one_error_apart
 
 
@@ -22,3 +24,23 @@ def test_all_pairs_one_error_apart_are_found(spark):
     found = one_error_apart(*(spark.createDataFrame([(k,) for k in x], "id string") for x in (keys, others))).collect()
     want = {(a, b) for a in keys for b in errors(a, letters) & others}
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_long_keys_are_not_sent_once_per_character(spark):
+    """Keys go through shuffles as a whole, not with each of their shortened forms."""
+    keys, others = (spark.range(300).select(F.concat(F.repeat(F.lit("long"), 50), F.lit(end), F.col("id").cast("string")).alias("id")) for end in "ab")
+    found = one_error_apart(keys, others)
+    assert found.count() == 300
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    met = next(line for line in plan.splitlines() if "Join Inner" in line and "rest" in line)
+    sides = plan[plan.index(met):].splitlines()[1:]
+    assert "_key" not in sides[0] and "_hash" in sides[0]
+
+
+def test_errors_anywhere_in_long_keys_are_found(spark):
+    rng, letters = random.Random(9), "ab"
+    others = {"".join(rng.choices(letters, k=n)) for n in range(14, 22) for _ in range(6)}
+    keys = {e for other in others for e in errors(other, letters)} | {"".join(rng.choices(letters, k=30)) for _ in range(9)}
+    found = one_error_apart(*(spark.createDataFrame([(k,) for k in x], "id string") for x in (keys, others))).collect()
+    want = {(a, b) for a in keys for b in errors(a, letters) & others}
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
