@@ -96,8 +96,9 @@ class FirstArrivalLoad:
             self.write_quarantine(typed, batch_id)
             decided = self.decide(typed).persist()
             try:
-                self.insert_documents(decided)
+                # The insert makes Spark forget what it kept of the collection, so it comes last.
                 self.write_audit(typed, decided, batch_id)
+                self.insert_documents(decided)
             finally:
                 decided.unpersist()
         finally:
