@@ -91,7 +91,9 @@ class FirstArrivalLoad:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of lines: each line is parsed and typed once,
         kept for the three outputs, then released."""
-        typed = with_typed_fields(parse_lines(batch), document_schema()).drop("json").persist()
+        typed = with_typed_fields(parse_lines(batch), document_schema()).drop("json")
+        # Only lines that are set aside are written as text.
+        typed = typed.withColumn("value", F.when(F.col("status") != "document", F.col("value"))).persist()
         try:
             self.write_quarantine(typed, batch_id)
             decided = self.decide(typed).persist()
@@ -117,9 +119,10 @@ class FirstArrivalLoad:
         document came from this very line (a replayed batch).  Deciding
         again after the insert gives the same answer, so the decision may be
         recomputed at any time.  This is the micro-batch's only read of the
-        collection."""
+        collection.  The first lines are dealt out by bucket, so the stored keys
+        are read in place and the insert moves no document again."""
         docs = typed.where(F.col("status") == "document")
-        firsts = first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS + ["line_id"])
+        firsts = first_per_key(docs, "id", line_order(), DOCUMENT_COLUMNS + ["line_id"]).repartition(self.coll.buckets, "id")
         stored = self.coll.read().select(F.col("id").alias("_sid"), F.col("_line_id").alias("_stored_line"))
         joined = firsts.join(stored, firsts["id"] == stored["_sid"], "left")
         return joined.select(*firsts.columns, F.col("_sid").isNotNull().alias("_known"), "_stored_line")

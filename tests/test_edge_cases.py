@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -12,9 +13,9 @@ from docket.operators import line_checks as C
 from docket.operators import reload as R
 from docket.operators.collection import append, create_collection
 from docket.plans import plane_reports as PR
-from docket.schema import declared_schema
+from docket.schema import declared_schema, document_schema
 from docket.session import new_database, numbered
-from docket.sources.lines import loadable_documents, parse_lines
+from docket.sources.lines import loadable_documents, parse_lines, with_typed_fields
 
 LINE_DDL = "line_id bigint, file_name string, line_no int, arrived_at timestamp, value string"
 
@@ -219,3 +220,11 @@ def test_row_numbers_never_replace_a_column(spark):
     assert rows.columns[:-1] == df.columns
     assert sorted(r[0] for r in rows.collect()) == list(range(5))
     assert len({r[2] for r in rows.collect()}) == 5
+
+
+def test_typing_lines_is_compiled_code(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, however often they run."""
+    lines = spark.createDataFrame([(1, '{"id": "a"}')], "line_id bigint, value string")
+    with_typed_fields(parse_lines(lines), document_schema()).drop("json").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
