close_plane_pairs: copy reports into fewer cells and shuffle them once

Symptom: close_plane_pairs shuffled 660 MB for 900,000 position reports (0.05 GB of tables).
Evidence: Each report was sent to about 16 cells for one side of the join (13.9 million rows, 535 MB) and to its own cell for the other, and repeated reports were dropped twice, once for each side.
Fix: A report goes only into its own cell and into those above it that it reaches, and both sides of the join read the same shuffled cells. Cells are three times as wide as the reach instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 364 s, shuffle 8.99 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 204 -> 202 MB; at 6 GB of input CPU 5055 -> 1512 s, shuffle 55.92 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 2.77 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 650 -> 306 MB; with hot keys, at 1 GB of input CPU 836 -> 379 s, shuffle 8.99 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 204 -> 202 MB.

@@ -6,13 +6,19 @@ Reports have the columns ``id``, ``at`` (epoch milliseconds), ``lat`` and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docket.functions.sphere import great_circle_km, space_coordinates
+from docket.functions.sphere import EARTH_RADIUS_KM, great_circle_km, space_coordinates
 
 HOUR_MS = 3_600_000
 
+#: How many times as wide as the reach the cells are in which planes meet.  In wider
+#: cells fewer reports reach the next one, but more come together that don't meet.
+CELL_WIDTH = 3
+
 
 def floor_div(value: Column, size: int) -> Column:
     """``floor(value / size)`` in whole numbers, for any BIGINT."""
@@ -61,29 +67,33 @@ def close_pairs(reports: DataFrame, km: float = 50.0, ms: int = 300_000) -> Data
     """Pairs of planes with reports at most ``km`` and ``ms`` apart: the smallest
     distance of any such meeting and the earliest report time in one.
 
-    Space and time are cut into cells twice as wide as the reach.  A report is
-    looked up in its own cell and offered in every cell it can reach, so each
-    meeting is found once in one equality join, whose hot cells Spark can split.
+    Space and time are cut into cells.  A report goes into its own cell and, on each
+    axis, into the next one too if it reaches that.  Of two reports that meet, the
+    lower one on an axis reaches the cell of the upper one, so they share a cell.
+    The cells are shuffled once and joined with themselves, and Spark can split hot ones.
     """
     distinct = reports.select("id", "at", "lat", "lon").distinct()
-    axes = space_coordinates(F.col("lat"), F.col("lon"))
     # A straight line is never longer than the arc; the margin covers rounding.
     reach = km + 0.01
-    late = F.pmod(F.col("at"), F.lit(2 * ms))
-    slot = floor_div(F.col("at"), 2 * ms)
-    own = [F.floor(a / (2 * reach)) for a in axes]
-    near = [F.sequence(F.floor((a - reach) / (2 * reach)), F.floor((a + reach) / (2 * reach))) for a in axes]
-    slots = F.sequence(slot - F.when(late <= ms, 1).otherwise(0), slot + F.when(late >= ms, 1).otherwise(0))
-
-    cell = ["x", "y", "z", "slot"]
-    a = distinct.select(*[F.col(c).alias(f"{c}_a") for c in distinct.columns],
-                        *[c.alias(n) for c, n in zip([*own, slot], cell, strict=True)])
-    b = distinct.select(*[F.col(c).alias(f"{c}_b") for c in distinct.columns],
-                        *[c.alias(n) for c, n in zip([*near, slots], cell, strict=True)])
-    for name in cell:
-        b = b.withColumn(name, F.explode(name))
-    met = a.join(b, cell).where(
-        (F.col("id_a") < F.col("id_b")) & (F.col("at_a") - F.col("at_b")).between(-ms, ms)
+    width, slot_ms = CELL_WIDTH * reach, CELL_WIDTH * ms
+    slot, late = floor_div(F.col("at"), slot_ms), F.pmod(F.col("at"), F.lit(slot_ms))
+    spans = {name: F.sequence(F.floor(axis / width), F.floor((axis + reach) / width))
+             for name, axis in zip("xyz", space_coordinates(F.col("lat"), F.col("lon")), strict=True)}
+    spans["slot"] = F.sequence(slot, slot + F.when(late >= slot_ms - ms, 1).otherwise(0))
+
+    # ``moved`` has one bit for each axis on which a report stands in the next cell, not its own.
+    cells = distinct.withColumn("moved", F.lit(0))
+    for axis, (name, span) in enumerate(spans.items()):
+        cells = cells.select("*", F.posexplode(span).alias("step", name)).withColumn(
+            "moved", F.col("moved") + F.col("step") * 2**axis).drop("step")
+    a, b = (cells.select(*spans, *[F.col(c).alias(f"{c}_{side}") for c in (*distinct.columns, "moved")]) for side in "ab")
+    # Reports may share several cells.  They meet only in the one where no axis has
+    # moved both.  The distance comes last, as it costs most.
+    met = a.join(b, [*spans]).where(
+        (F.col("moved_a").bitwiseAND(F.col("moved_b")) == 0)
+        & (F.col("at_a") - F.col("at_b")).between(-ms, ms)
+        & (F.abs(F.col("lat_a") - F.col("lat_b")) <= math.degrees(reach / EARTH_RADIUS_KM))
+        & (F.col("id_a") < F.col("id_b"))
     ).withColumn("km", great_circle_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")))
     return met.where(F.col("km") <= km).groupBy("id_a", "id_b").agg(
         F.min("km").alias("min_km"), F.min(F.least("at_a", "at_b")).alias("first_ts"))

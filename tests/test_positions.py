@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from docket.operators import movements
 from docket.operators.collection import append, create_collection
 from docket.operators.retention import archive_documents
-from docket.plans import keyed_loads, raw_lines
+from docket.plans import keyed_loads, positions, raw_lines
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -30,6 +32,44 @@ def test_planes_meet_across_date_line_and_pole(spark):
     assert found["c", "d"]["min_km"] == pytest.approx(22.239, abs=0.001)
 
 
+def test_all_meetings_are_found_at_cell_borders_and_poles(spark):
+    draw = random.Random(5)
+    places = [(0.0, 0.0), (89.8, 10.0), (-89.8, -60.0), (35.2, 179.9), (-35.2, 45.0)]
+    # Each place has its own planes, so no meeting hides one missed elsewhere.
+    rows = [(f"{lat} {draw.randrange(40)}", draw.choice([draw.randrange(-10**6, 10**6), 300_000 * draw.randrange(-4, 5)]),
+             max(-90.0, min(90.0, lat + draw.uniform(-0.9, 0.9))), (lon + draw.uniform(-0.9, 0.9) + 180) % 360 - 180)
+            for lat, lon in places for _ in range(90)]
+
+    def km(a, b):
+        lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a[2:], *b[2:]))
+        part = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(part)))
+
+    want = {}
+    for a, b in itertools.product(rows, rows):
+        if a[0] < b[0] and abs(a[1] - b[1]) <= 300_000 and km(a, b) <= 50:
+            near, first = want.get((a[0], b[0]), (math.inf, math.inf))
+            want[a[0], b[0]] = min(near, km(a, b)), min(first, a[1], b[1])
+    found = movements.close_pairs(spark.createDataFrame(rows + rows[:40], SCHEMA)).collect()
+    assert {(r.id_a, r.id_b): r.first_ts for r in found} == {k: first for k, (_, first) in want.items()}
+    assert {(r.id_a, r.id_b): r.min_km for r in found} == {k: pytest.approx(near, abs=1e-6) for k, (near, _) in want.items()}
+
+
+def test_reports_are_shuffled_once_to_find_meetings(spark, sf0001):
+    """Both sides of the join read the same shuffled cells."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = positions.close_plane_pairs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # One by report, one by cell, one by pair.
+    assert plan.count("- Exchange hashpartitioning") == 3 and "ReusedExchange" in plan
+
+
 def test_track_is_the_same_however_time_is_cut(spark):
     draw = random.Random(3)
     rows = [("hot", draw.randrange(-10**6, 10**6), draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(300)]
