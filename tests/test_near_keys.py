@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from docket.operators.near_keys import one_error_apart
+from docket.operators.near_keys import _near_by_end, _shared_ends, one_error_apart
 
 
 def errors(key: str, letters: str) -> set[str]:
@@ -44,3 +44,17 @@ def test_errors_anywhere_in_long_keys_are_found(spark):
     found = one_error_apart(*(spark.createDataFrame([(k,) for k in x], "id string") for x in (keys, others))).collect()
     want = {(a, b) for a in keys for b in errors(a, letters) & others}
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_keys_that_no_other_key_can_be_near_are_left_out_first(spark):
+    """Short keys go by their length, long ones by their first and last characters."""
+    long = "0123456789abcdefghij"
+    near = ["12345", "1234567", long + "x", "x" + long]
+    far = ["1234", "12345678", "1000000001", long[::-1]]
+    keys, others = (spark.createDataFrame([(k,) for k in x], "key string") for x in (near + far, ["654321", long]))
+    assert sorted(r.key for r in _near_by_end(keys, others, _shared_ends(keys, others)).collect()) == sorted(near)
+
+
+def test_no_keys_are_near_none(spark):
+    some, none = (spark.createDataFrame([(k,) for k in x], "key string") for x in (["", "a", "b" * 30], []))
+    assert one_error_apart(some, none).count() == one_error_apart(none, some).count() == 0
