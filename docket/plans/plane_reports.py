stored_key_conflicts: join incoming reports with stored documents directly

Symptom: stored_key_conflicts shuffled 149 MB for 0.05 GB of tables.
Evidence: Incoming reports went through two shuffles with all their fields, one to combine equal rows (66 MB) and one by key for the join (65 MB). Combining left 677,278 of 697,935 rows.
Fix: Reports are joined with the stored documents by key and counted per key in the same tasks, so each table is shuffled once.
Effect: at 1 GB of input CPU 215 -> 184 s, shuffle 1.50 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 229 -> 229 MB; at 6 GB of input CPU 616 -> 434 s, shuffle 9.04 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 306 MB; with hot keys, at 1 GB of input CPU 237 -> 186 s, shuffle 1.49 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 261 -> 229 MB.

@@ -85,12 +85,12 @@ def stored_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     the stored document, the newest incoming ts and the stored ts."""
     stored = plane_docs(spark, folder).select(*[F.col(c).alias(f"s_{c}") for c in COLLECTION_ORDER])
     incoming = plane_updates(spark, folder).select(*COLLECTION_ORDER)
-    distinct = incoming.groupBy(*COLLECTION_ORDER).agg(F.count(F.lit(1)).alias("_n"))
-    d = distinct.select(*[F.col(c).alias(f"i_{c}") for c in COLLECTION_ORDER], "_n")
-    j = d.join(stored, d["i_id"] == stored["s_id"])
+    # Whole rows go through one shuffle, by key.  Combining equal rows first would take another.
+    reports = incoming.select(*[F.col(c).alias(f"i_{c}") for c in COLLECTION_ORDER])
+    j = reports.join(stored, reports["i_id"] == stored["s_id"])
     return j.groupBy(F.col("i_id").alias("id")).agg(
-        F.sum("_n").cast("bigint").alias("n_incoming"),
-        F.sum(F.when(_differs("i_", "s_"), F.col("_n")).otherwise(0)).cast("bigint").alias("n_differing"),
+        F.count(F.lit(1)).alias("n_incoming"),
+        F.count_if(_differs("i_", "s_")).alias("n_differing"),
         F.max("i_ts").alias("newest_incoming_ts"),
         F.first("s_ts").alias("stored_ts"),
     )

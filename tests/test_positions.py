@@ -14,7 +14,7 @@ from docket.operators.retention import archive_documents
 from docket.plans import keyed_loads, positions, raw_lines
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, large_plan
 
 SCHEMA = "id string, at long, lat double, lon double"
 
@@ -57,15 +57,7 @@ def test_all_meetings_are_found_at_cell_borders_and_poles(spark):
 
 def test_reports_are_shuffled_once_to_find_meetings(spark, sf0001):
     """Both sides of the join read the same shuffled cells."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {k: spark.conf.get(k) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        plan = positions.close_plane_pairs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    plan = large_plan(spark, positions.close_plane_pairs, sf0001)
     # One by report, one by cell, one by pair.
     assert plan.count("- Exchange hashpartitioning") == 3 and "ReusedExchange" in plan
 
